@@ -153,3 +153,58 @@ def convert(c, spark_type: str) -> Column:
     if spark_type == "timestamp_ntz":
         return parse_timestamp14(c)
     raise ValueError(f"unsupported feed type {spark_type}")
+
+
+# -- the same rules as Spark SQL expression text ---------------------------------------
+# Wide projections (61 feed fields) are built from text with ``selectExpr``: one
+# call into the JVM per projection instead of hundreds of Column-builder calls.
+
+
+def sql_ident(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def sql_literal(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def unquote_sql(x: str) -> str:
+    return (
+        f"CASE WHEN startswith({x}, '\"') AND endswith({x}, '\"') AND length({x}) >= 2 "
+        f"THEN replace(substr({x}, 2, length({x}) - 2), '\"\"', '\"') ELSE {x} END"
+    )
+
+
+def null_tokens_sql(x: str, tokens=DEFAULT_NULL_TOKENS) -> str:
+    listed = ", ".join(sql_literal(t) for t in tokens)
+    return f"CASE WHEN {x} IN ({listed}) THEN NULL ELSE {x} END"
+
+
+def timestamp14_sql(x: str) -> str:
+    parts = ", ".join(f"CAST(substr({x}, {p}, 2) AS INT)" for p in (5, 7, 9, 11))
+    return (
+        f"CASE WHEN {x} RLIKE '^[0-9]{{14}}$' AND CAST(substr({x}, 13, 2) AS INT) < 60 "
+        f"THEN try_make_timestamp_ntz(CAST(substr({x}, 1, 4) AS INT), {parts}, "
+        f"CAST(substr({x}, 13, 2) AS DECIMAL(8,6))) END"
+    )
+
+
+def convert_sql(x: str, spark_type: str) -> str:
+    """Cleaned text to a feed column's lake type, as SQL text."""
+    if spark_type == "string":
+        return x
+    if spark_type == "bigint":
+        return f"CASE WHEN {x} RLIKE '^[+-]?[0-9]+$' THEN try_cast({x} AS BIGINT) END"
+    if spark_type in ("float", "double"):
+        return f"try_cast({x} AS {spark_type.upper()})"
+    if spark_type == "date":
+        return f"CASE WHEN {x} RLIKE '^[0-9]{{8}}$' THEN try_to_date({x}, 'yyyyMMdd') END"
+    if spark_type == "timestamp_ntz":
+        return timestamp14_sql(x)
+    raise ValueError(f"unsupported feed type {spark_type}")
+
+
+def url_day_sql(x: str) -> str:
+    """The publish day of an archive URL (the date of its first 14-digit run)."""
+    stamp = f"regexp_substr({x}, '[0-9]{{14}}')"
+    return f"to_date({timestamp14_sql(stamp)})"

@@ -31,11 +31,19 @@ from eventlake.schemas import (
     EVENTS,
     GKG,
     GKG_REPORT_COLUMNS,
-    LOOKUPS,
     MENTION_REPORT_COLUMNS,
     MENTIONS,
     SUMMARY_COLUMNS,
 )
+from eventlake.jobs.reference_sql import (
+    EVENTS_LAKE_CTE,
+    EVENTS_SUMMARY_SQL,
+    GKG_LAKE_CTE,
+    LOOKUPS_SQL,
+    MANIFEST_SQL,
+    MENTIONS_LAKE_CTE,
+    over_both,
+)
 from eventlake.session import ensure_utc, fresh_dir
 from eventlake.sources.raw import RawTables
 
@@ -219,4 +227,64 @@ def events_dedup_by_id(spark: SparkSession, source_dir: str) -> DataFrame:
     return warehouse.table("events_current").select(*EVENT_REPORT_COLUMNS)
 
 
-LOOKUP_NAMES = list(LOOKUPS)
+
+# -- reference statements (DuckDB, over the raw tables) -------------------------------
+
+MANIFEST_LOAD_SQL = MANIFEST_SQL
+
+MANIFEST_FEED_REPORT_SQL = f"""
+WITH m AS ({MANIFEST_SQL}),
+w AS (SELECT * FROM m WHERE Date >= DATE '2023-03-01' AND Date < DATE '2023-07-01'),
+f(feed) AS (VALUES ('export'), ('mentions'), ('gkg'))
+SELECT f.feed, count(w.FileUrl)::BIGINT AS files, COALESCE(sum(w.Size), 0) / 1048576.0 AS size_mib
+FROM f LEFT JOIN w ON strpos(w.FileUrl, f.feed) > 0
+GROUP BY f.feed
+"""
+
+MANIFEST_DAILY_BATCHES_SQL = f"""
+WITH m AS ({MANIFEST_SQL}),
+w AS (SELECT * FROM m WHERE Date >= DATE '2023-03-01' AND Date < DATE '2023-07-01'),
+f(feed) AS (VALUES ('export'), ('mentions'), ('gkg'))
+SELECT f.feed, w.Date, list_sort(list(w.FileUrl)) AS urls, count(*)::BIGINT AS files
+FROM f JOIN w ON strpos(w.FileUrl, f.feed) > 0
+GROUP BY f.feed, w.Date
+"""
+
+LOOKUP_TABLES_LOAD_SQL = LOOKUPS_SQL
+
+EVENTS_LAKE_LOAD_SQL = EVENTS_LAKE_CTE + " SELECT " + ", ".join(f'"{c}"' for c in EVENT_REPORT_COLUMNS) + " FROM lake"
+MENTIONS_LAKE_LOAD_SQL = MENTIONS_LAKE_CTE + " SELECT " + ", ".join(f'"{c}"' for c in MENTION_REPORT_COLUMNS) + " FROM lake"
+GKG_LAKE_LOAD_SQL = GKG_LAKE_CTE + " SELECT " + ", ".join(f'"{c}"' for c in GKG_REPORT_COLUMNS) + " FROM lake"
+
+LOAD_REJECTS_SQL = over_both(
+    "SELECT 'export' AS feed, ingest_date, bad_lines FROM ev_bad_days "
+    "UNION ALL SELECT 'mentions', ingest_date, bad_lines FROM mn_bad_days"
+)
+
+EVENTS_SUMMARY_REFERENCE_SQL = EVENTS_SUMMARY_SQL
+BACKFILL_RUN_SQL = EVENTS_SUMMARY_SQL
+
+MENTIONS_SUMMARY_SQL = MENTIONS_LAKE_CTE + (
+    " SELECT GLOBALEVENTID AS Id, EventTimeDate AS RecordDate, MentionType, Confidence FROM lake"
+)
+
+FILE_LOAD_AUDIT_SQL = EVENTS_LAKE_CTE + """
+, per_file AS (SELECT source_file, count(*) AS lines, count(*) FILTER (WHERE _bad) AS bad_lines FROM parsed GROUP BY source_file),
+arch AS (SELECT DISTINCT FileUrl, Date AS ingest_date FROM manifest
+         WHERE Date >= DATE '2023-03-01' AND Date < DATE '2023-07-01' AND strpos(FileUrl, 'export') > 0)
+SELECT a.FileUrl, a.ingest_date, COALESCE(p.lines, 0)::BIGINT AS lines, COALESCE(p.bad_lines, 0)::BIGINT AS bad_lines,
+  CASE WHEN a.ingest_date IN (SELECT ingest_date FROM bad_days) THEN 0 ELSE COALESCE(p.lines, 0) - COALESCE(p.bad_lines, 0) END::BIGINT AS loaded
+FROM arch a LEFT JOIN per_file p ON p.source_file = a.FileUrl
+"""
+
+EVENTS_MONTH_TABLE_LOAD_SQL = EVENTS_LAKE_CTE + " SELECT " + ", ".join(
+    f'"{c}"' for c in EVENT_REPORT_COLUMNS if c not in ("source_file", "ingest_date")
+) + ", (year(SQLDATE) * 100 + month(SQLDATE))::INTEGER AS event_month FROM lake"
+
+MENTIONS_MONTH_TABLE_LOAD_SQL = MENTIONS_LAKE_CTE + " SELECT " + ", ".join(
+    f'"{c}"' for c, _ in MENTIONS.columns
+) + ", (year(EventTimeDate) * 100 + month(EventTimeDate))::INTEGER AS event_month FROM lake"
+
+EVENTS_DEDUP_BY_ID_SQL = EVENTS_LAKE_CTE + " SELECT " + ", ".join(f'"{c}"' for c in EVENT_REPORT_COLUMNS) + """
+FROM lake QUALIFY row_number() OVER (PARTITION BY GLOBALEVENTID ORDER BY DATEADDED DESC NULLS LAST, source_file DESC NULLS LAST) = 1
+"""

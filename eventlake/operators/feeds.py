@@ -13,17 +13,18 @@ or the line stops before its last field.
 from __future__ import annotations
 
 import datetime as dt
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlake.functions.columns import (
     DEFAULT_NULL_TOKENS,
-    convert,
-    null_tokens,
+    convert_sql,
+    null_tokens_sql,
     parse_timestamp14,
-    unquote,
+    sql_ident,
+    unquote_sql,
+    url_day_sql,
     url_stamp,
 )
 from eventlake.schemas import UINT32_MAX, FeedSpec
@@ -31,12 +32,6 @@ from eventlake.schemas import UINT32_MAX, FeedSpec
 FIELD_COUNT = "_field_count"
 
 
-def _any(conds: list[Column]) -> Column:
-    if not conds:
-        return F.lit(False)
-    return reduce(lambda a, b: a | b, [F.coalesce(c, F.lit(False)) for c in conds])
-
-
 def archive_date(source_file) -> Column:
     """The publish day of an archive, from the stamp in its URL."""
     c = F.col(source_file) if isinstance(source_file, str) else source_file
@@ -51,39 +46,43 @@ def parse_records(records: DataFrame, spec: FeedSpec, tokens=DEFAULT_NULL_TOKENS
     text, then typed values with presence flags, then the rule checks over the
     typed attributes.  Callers should aggregate ``_bad`` (as
     :func:`bad_day_counts` does) rather than filter on it, so the optimiser
-    has no reason to inline the conversions into a filter condition.
+    has no reason to inline the conversions into a filter condition.  The
+    projections are written as SQL expression text, one JVM call each.
     """
     names = spec.names
+    q = sql_ident
     checked = [c for c, t in spec.columns if t != "string"]
-    unquoted = records.select(
-        *[unquote(F.col(c)).alias(c) for c in names],
-        *[F.col(c) for c in records.columns if c not in names],
-    )
-    cleaned = unquoted.select(
-        *[null_tokens(F.col(c), tokens).alias(c) for c in names],
-        F.col(names[-1]).isNull().alias("_short"),
-        (F.col(FIELD_COUNT) != len(names)).alias("_wrong_width")
+    width = (
+        f"{q(FIELD_COUNT)} <> {len(names)} AS _wrong_width"
         if FIELD_COUNT in records.columns
-        else F.lit(False).alias("_wrong_width"),
-        F.col("source_file"),
+        else "false AS _wrong_width"
+    )
+    unquoted = records.selectExpr(
+        *[f"{unquote_sql(q(c))} AS {q(c)}" for c in names],
+        f"{q(names[-1])} IS NULL AS _short",
+        width,
+        "source_file",
+    )
+    cleaned = unquoted.selectExpr(
+        *[f"{null_tokens_sql(q(c), tokens)} AS {q(c)}" for c in names], "_short", "_wrong_width", "source_file"
     )
-    typed = cleaned.select(
-        *[convert(F.col(c), t).alias(c) for c, t in spec.columns],
-        *[F.col(c).isNotNull().alias(f"_present_{c}") for c in checked],
+    typed = cleaned.selectExpr(
+        *[f"{convert_sql(q(c), t)} AS {q(c)}" for c, t in spec.columns],
+        *[f"{q(c)} IS NOT NULL AS {q('_present_' + c)}" for c in checked],
         "_short",
         "_wrong_width",
         "source_file",
     )
-    failures = [F.col(f"_present_{c}") & F.col(c).isNull() for c in checked]
-    missing = [F.col(c).isNull() for c in spec.required]
-    negative = [F.col(c) < 0 for c in spec.unsigned]
-    overflow = [F.col(c) > UINT32_MAX for c in spec.uint32]
-    bad = _any(failures + missing + negative + overflow + [F.col("_short"), F.col("_wrong_width")])
-    return typed.select(
-        *names,
+    conds = [f"({q('_present_' + c)} AND {q(c)} IS NULL)" for c in checked]
+    conds += [f"{q(c)} IS NULL" for c in spec.required]
+    conds += [f"coalesce({q(c)} < 0, false)" for c in spec.unsigned]
+    conds += [f"coalesce({q(c)} > {UINT32_MAX}, false)" for c in spec.uint32]
+    conds += ["_short", "coalesce(_wrong_width, false)"]
+    return typed.selectExpr(
+        *[q(c) for c in names],
         "source_file",
-        archive_date("source_file").alias("ingest_date"),
-        bad.alias("_bad"),
+        f"{url_day_sql('source_file')} AS ingest_date",
+        f"({' OR '.join(conds)}) AS _bad",
     )
 
 
