@@ -56,7 +56,14 @@ FROM (
 """
 
 
-def lake_load_sql(spec: FeedSpec, records: str, lo: str = "2023-03-01", hi: str = "2023-07-01", prefix: str = "") -> str:
+def lake_load_sql(
+    spec: FeedSpec,
+    records: str,
+    lo: str = "2023-03-01",
+    hi: str = "2023-07-01",
+    prefix: str = "",
+    from_update_lists: bool = False,
+) -> str:
     """CTEs ending in ``<prefix>lake``: the rows a windowed, day-validated load keeps.
 
     ``<prefix>bad_days`` holds the skipped days with their bad-line counts.
@@ -75,12 +82,19 @@ def lake_load_sql(spec: FeedSpec, records: str, lo: str = "2023-03-01", hi: str
     conds += ["_short"]
     bad = " OR ".join(conds)
     cols = ", ".join(_q(c) for c in names)
+    if from_update_lists:
+        archives = (
+            f"SELECT DISTINCT FileUrl FROM update_lists WHERE strpos(FileUrl, '{spec.token}') > 0 "
+            "AND try_strptime(NULLIF(regexp_extract(FileUrl, '\\d{14}', 0), ''), '%Y%m%d%H%M%S') IS NOT NULL"
+        )
+    else:
+        archives = (
+            f"SELECT DISTINCT FileUrl FROM {p}manifest "
+            f"WHERE Date >= DATE '{lo}' AND Date < DATE '{hi}' AND strpos(FileUrl, '{spec.token}') > 0"
+        )
     return f"""
 {p}manifest AS ({MANIFEST_SQL}),
-{p}archives AS (
-  SELECT DISTINCT FileUrl FROM {p}manifest
-  WHERE Date >= DATE '{lo}' AND Date < DATE '{hi}' AND strpos(FileUrl, '{spec.token}') > 0
-),
+{p}archives AS ({archives}),
 {p}raw AS (SELECT * FROM {records} WHERE source_file IN (SELECT FileUrl FROM {p}archives)),
 {p}unq AS (SELECT {unq},
   {_q(names[-1])} IS NULL AS _short, source_file FROM {p}raw),
