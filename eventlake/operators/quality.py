@@ -137,15 +137,19 @@ def root_profile(events: DataFrame) -> DataFrame:
     )
 
 
-@pandas_udf("string")
-def normalize_name(names: pd.Series) -> pd.Series:
+def name_normalizer():
     """NFKC, upper case, outer white space removed, inner runs made one space.
 
     Spark has no Unicode compatibility normalisation, so this small step runs
     as an Arrow-batched pandas function; everything around it stays in Spark.
     """
-    out = names.str.normalize("NFKC").str.upper().str.strip().str.replace(r"\s+", " ", regex=True)
-    return out.where(out.str.len() > 0, None)
+
+    @pandas_udf("string")
+    def normalize(names: pd.Series) -> pd.Series:
+        out = names.str.normalize("NFKC").str.upper().str.strip().str.replace(r"\s+", " ", regex=True)
+        return out.where(out.str.len() > 0, None)
+
+    return normalize
 
 
 def actor_names(events: DataFrame) -> DataFrame:
@@ -158,7 +162,7 @@ def actor_names(events: DataFrame) -> DataFrame:
         events.where(F.col("Actor1Name").isNotNull())
         .groupBy("Actor1Name")
         .agg(F.count(F.lit(1)).alias("_n"))
-        .withColumn("name", normalize_name("Actor1Name"))
+        .withColumn("name", name_normalizer()("Actor1Name"))
         .where(F.col("name").isNotNull())
     )
     return spellings.groupBy("name").agg(
