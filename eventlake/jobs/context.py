@@ -34,10 +34,18 @@ def new_database_name() -> str:
 
 
 def fresh_backfill(spark: SparkSession, source_dir: str, config: BackfillConfig | None = None) -> BackfillResult:
-    """Run a backfill of ``source_dir`` into a new lake and database."""
+    """Run a backfill of ``source_dir`` into a new lake and database.
+
+    A run with the default parameters becomes the one later jobs of this
+    application read.
+    """
     ensure_utc(spark)
     root = fresh_dir(spark, "lake")
-    return run_backfill(spark, RawTables(spark, source_dir), root, new_database_name(), config)
+    result = run_backfill(spark, RawTables(spark, source_dir), root, new_database_name(), config)
+    if config is None:
+        with _lock:
+            _backfills[_key(spark, source_dir)] = result
+    return result
 
 
 def backfilled(spark: SparkSession, source_dir: str) -> BackfillResult:

@@ -86,7 +86,9 @@ def parse_records(records: DataFrame, spec: FeedSpec, tokens=DEFAULT_NULL_TOKENS
     )
 
 
-def select_archive_records(records: DataFrame, archives: DataFrame, spec: FeedSpec) -> DataFrame:
+def select_archive_records(
+    records: DataFrame, archives: DataFrame, spec: FeedSpec, archive_rows: int | None = None
+) -> DataFrame:
     """Lines of the listed archives only.
 
     ``archives`` holds one row per ``FileUrl``; it is derived from the file
@@ -98,7 +100,7 @@ def select_archive_records(records: DataFrame, archives: DataFrame, spec: FeedSp
     wanted = archives.select(F.col("FileUrl").alias("_url")).distinct()
     candidates = records.where(F.col("source_file").contains(spec.token))
     return candidates.join(
-        checked_broadcast(wanted), candidates["source_file"] == F.col("_url"), "left_semi"
+        checked_broadcast(wanted, rows=archive_rows), candidates["source_file"] == F.col("_url"), "left_semi"
     )
 
 

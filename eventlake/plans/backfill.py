@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,7 +31,7 @@ from eventlake.operators.models import events_summary
 from eventlake.plans.lake import load_feed, record_rejects
 from eventlake.plans.warehouse import Warehouse
 from eventlake.schemas import EVENTS, GKG, MENTIONS, FeedSpec
-from eventlake.session import ensure_utc, union_all
+from eventlake.session import ensure_utc, union_all, wide_row_codegen
 from eventlake.sources.raw import RawTables
 
 log = logging.getLogger("eventlake")
@@ -93,19 +94,24 @@ def run_backfill(
         warehouse.drop_source_tables()
     counts = warehouse.load_lookups(load_code_lists(raw.code_lists(), config.null_tokens))
 
-    loads = []
-    for spec in (*config.feeds, *config.extra_feeds):
-        loads.append(
-            load_feed(
-                spark,
-                raw.records(spec.name),
-                feed_archives(windowed, spec.token),
-                spec,
-                lake_root,
-                config.null_tokens,
-                config.on_error,
-            )
+    files = {feed: n for feed, n, _ in report}
+
+    def load(spec: FeedSpec):
+        return load_feed(
+            spark,
+            raw.records(spec.name),
+            feed_archives(windowed, spec.token),
+            spec,
+            lake_root,
+            config.null_tokens,
+            config.on_error,
+            archive_rows=files.get(spec.token),
         )
+
+    # The feeds are independent: their Spark jobs run side by side.
+    specs = (*config.feeds, *config.extra_feeds)
+    with wide_row_codegen(spark), ThreadPoolExecutor(max_workers=len(specs)) as pool:
+        loads = list(pool.map(load, specs))
     rejects = union_all([ld.rejects for ld in loads])
     record_rejects(spark, lake_root, rejects, run_id)
     windowed.unpersist()

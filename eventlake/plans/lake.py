@@ -84,6 +84,7 @@ def load_feed(
     root: str,
     tokens=DEFAULT_NULL_TOKENS,
     on_error: str = "skip_day",
+    archive_rows: int | None = None,
 ) -> FeedLoad:
     """Parse, validate and write the listed archives of one feed, by publish day.
 
@@ -91,9 +92,11 @@ def load_feed(
     keeps its old partition), ``skip_row`` (bad lines are dropped) or ``fail``.
     Bad days are found with a small aggregate first; its result has at most
     one row per publish day in the load, so it is collected and applied as a
-    literal filter on the second pass.
+    literal filter on the second pass.  ``archive_rows`` may pass a known
+    upper bound of the archive count (the file report's count) to the
+    broadcast check.
     """
-    parsed = parse_records(select_archive_records(records, archives, spec), spec, tokens)
+    parsed = parse_records(select_archive_records(records, archives, spec, archive_rows), spec, tokens)
     with wide_row_codegen(spark):
         bad = bad_day_counts(parsed, spec.token).collect()
     bad_days = sorted(r["ingest_date"] for r in bad)

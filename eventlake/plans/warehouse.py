@@ -13,6 +13,8 @@ Dropping a table never deletes lake files: every table here is external.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -64,9 +66,15 @@ class Warehouse:
             r["list_name"]: r["n"]
             for r in lookups.groupBy("list_name").agg(F.count(F.lit(1)).alias("n")).collect()
         }
+        def snapshot(item):
+            list_name, spec = item
+            write_snapshot(lookup_frame(lookups, list_name), f"{self.root}/cameo/{list_name}", [spec.code_column])
+
+        # Eight small independent writes: run their jobs side by side.
+        with ThreadPoolExecutor(max_workers=len(LOOKUPS)) as pool:
+            list(pool.map(snapshot, LOOKUPS.items()))
         for list_name, spec in LOOKUPS.items():
             path = f"{self.root}/cameo/{list_name}"
-            write_snapshot(lookup_frame(lookups, list_name), path, [spec.code_column])
             self.spark.sql(
                 f"CREATE TABLE IF NOT EXISTS {self.name(spec.table)} "
                 f"(`{spec.code_column}` string, `{spec.label_column}` string) USING parquet LOCATION '{path}'"
