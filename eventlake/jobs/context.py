@@ -20,7 +20,7 @@ from eventlake.schemas import GKG
 from eventlake.session import ensure_utc, fresh_dir
 from eventlake.sources.raw import RawTables
 
-_lock = threading.Lock()
+_lock = threading.RLock()
 _backfills: dict[tuple[str, str], BackfillResult] = {}
 _gkg_roots: dict[tuple[str, str], str] = {}
 
