@@ -28,6 +28,7 @@ from eventlake.plans.lake import load_feed, read_lake
 from eventlake.plans.warehouse import Warehouse
 from eventlake.schemas import (
     EVENT_REPORT_COLUMNS,
+    FeedSpec,
     EVENTS,
     GKG,
     GKG_REPORT_COLUMNS,
@@ -288,3 +289,40 @@ MENTIONS_MONTH_TABLE_LOAD_SQL = MENTIONS_LAKE_CTE + " SELECT " + ", ".join(
 EVENTS_DEDUP_BY_ID_SQL = EVENTS_LAKE_CTE + " SELECT " + ", ".join(f'"{c}"' for c in EVENT_REPORT_COLUMNS) + """
 FROM lake QUALIFY row_number() OVER (PARTITION BY GLOBALEVENTID ORDER BY DATEADDED DESC NULLS LAST, source_file DESC NULLS LAST) = 1
 """
+
+
+# -- a further feed through the generic loader ------------------------------------------
+
+# The file list itself as a feed: one line per listed archive, its day the
+# archive's publish day.  A table-level transform adds the numeric size and
+# the feeds each archive belongs to.
+ARCHIVE_INDEX = FeedSpec(
+    name="archive_index",
+    token="",
+    columns=[("Size", "string"), ("Id", "string"), ("FileUrl", "string")],
+    order_by=("FileUrl",),
+)
+
+
+def index_transform(rows: DataFrame) -> DataFrame:
+    from eventlake.functions.columns import coerce_size
+    from eventlake.operators.manifest import feed_split
+
+    return feed_split(rows.withColumn("Size", coerce_size("Size"))).withColumnRenamed("feed", "feed_name")
+
+
+def custom_feed_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load a further feed by day with the generic loader: here, an index of the listed archives.
+
+    The reader yields the feed's raw lines (the file list, each line standing
+    for its own archive); the loader validates them, applies the table-level
+    transform and writes them by publish day like any other feed.
+    """
+    ensure_utc(spark)
+    raw = RawTables(spark, source_dir)
+    lines = raw.masterlist().select("Size", "Id", "FileUrl", F.col("FileUrl").alias("source_file"))
+    archives = windowed_manifest(raw, BackfillConfig()).select("FileUrl").distinct()
+    root = fresh_dir(spark, "index")
+    load_feed(spark, lines, archives, ARCHIVE_INDEX, root, transform=index_transform)
+    ddl = "Size double, Id string, FileUrl string, source_file string, feed_name string, ingest_date date"
+    return spark.read.schema(ddl).parquet(f"{root}/{ARCHIVE_INDEX.name}")

@@ -85,6 +85,7 @@ def load_feed(
     tokens=DEFAULT_NULL_TOKENS,
     on_error: str = "skip_day",
     archive_rows: int | None = None,
+    transform=None,
 ) -> FeedLoad:
     """Parse, validate and write the listed archives of one feed, by publish day.
 
@@ -94,7 +95,9 @@ def load_feed(
     one row per publish day in the load, so it is collected and applied as a
     literal filter on the second pass.  ``archive_rows`` may pass a known
     upper bound of the archive count (the file report's count) to the
-    broadcast check.
+    broadcast check.  ``transform`` is an optional table-level function applied
+    to the validated rows before they are written (it must keep
+    ``ingest_date``).
     """
     parsed = parse_records(select_archive_records(records, archives, spec, archive_rows), spec, tokens)
     with wide_row_codegen(spark):
@@ -111,6 +114,8 @@ def load_feed(
     else:
         # Every line of a day that survives the day filter is good.
         good = drop_days(parsed, bad_days).drop("_bad")
+    if transform is not None:
+        good = transform(good)
     with wide_row_codegen(spark):
         write_day_partitions(good, feed_path(root, spec), spec.order_by)
     for day in bad_days:
