@@ -36,7 +36,7 @@ from eventlake.schemas import (
     MENTIONS,
     SUMMARY_COLUMNS,
 )
-from eventlake.jobs.reference_sql import (
+from eventlake.jobs.restated_sql import (
     EVENTS_LAKE_CTE,
     EVENTS_SUMMARY_SQL,
     GKG_LAKE_CTE,
@@ -229,7 +229,7 @@ def events_dedup_by_id(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 
-# -- reference statements (DuckDB, over the raw tables) -------------------------------
+# -- restated statements (DuckDB, over the raw tables) -- -------------------------------
 
 MANIFEST_LOAD_SQL = MANIFEST_SQL
 
@@ -262,7 +262,7 @@ LOAD_REJECTS_SQL = over_both(
     "UNION ALL SELECT 'mentions', ingest_date, bad_lines FROM mn_bad_days"
 )
 
-EVENTS_SUMMARY_REFERENCE_SQL = EVENTS_SUMMARY_SQL
+EVENTS_SUMMARY_RESTATED_SQL = EVENTS_SUMMARY_SQL
 BACKFILL_RUN_SQL = EVENTS_SUMMARY_SQL
 
 MENTIONS_SUMMARY_SQL = MENTIONS_LAKE_CTE + (

@@ -18,7 +18,7 @@ from eventlake.operators.lookups import duplicate_codes
 from eventlake.operators.manifest import FEED_TOKENS
 from eventlake.schemas import EVENTS, SUMMARY_COLUMNS
 from eventlake.functions.columns import coerce_size, parse_timestamp14, url_stamp
-from eventlake.jobs.reference_sql import (
+from eventlake.jobs.restated_sql import (
     GKG_LAKE_CTE,
     LOOKUPS_SQL,
     SUMMARY_SELECT,
@@ -247,7 +247,7 @@ def size_of(c) -> F.Column:
     return coerce_size(c)
 
 
-# -- reference statements (DuckDB, over the raw tables) -------------------------------
+# -- restated statements (DuckDB, over the raw tables) -- -------------------------------
 
 _MONTH = "(year(RecordDate) * 100 + month(RecordDate))::INTEGER"
 

@@ -5,7 +5,7 @@ only by position.  A :class:`FeedSpec` names those columns, gives the Spark type
 each one is converted to, and lists the validation rules (required columns,
 unsigned integers, 32-bit counters) that decide whether a line is usable.
 
-The column lists below are the public data contract of the news-event feed
+The column lists below are the published format of the news-event feed
 (version 2 of its events, mentions and knowledge-graph exports); their order
 and spelling must stay exactly as published.
 """

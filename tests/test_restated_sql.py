@@ -16,7 +16,7 @@ CASES = [
     (load.mentions_lake_load, load.MENTIONS_LAKE_LOAD_SQL),
     (load.gkg_lake_load, load.GKG_LAKE_LOAD_SQL),
     (load.load_rejects, load.LOAD_REJECTS_SQL),
-    (load.events_summary, load.EVENTS_SUMMARY_REFERENCE_SQL),
+    (load.events_summary, load.EVENTS_SUMMARY_RESTATED_SQL),
     (load.mentions_summary, load.MENTIONS_SUMMARY_SQL),
     (load.file_load_audit, load.FILE_LOAD_AUDIT_SQL),
     (load.events_month_table_load, load.EVENTS_MONTH_TABLE_LOAD_SQL),
@@ -43,4 +43,4 @@ def test_backfill_is_rerunnable(spark, small_dir):
         run_backfill(spark, RawTables(spark, small_dir), wh.root, wh.database, BackfillConfig(clean_start=clean))
         after = {t: wh.table(t).count() for t in before}
         assert after == before
-    assert_same_rows(wh.table("events_summary"), duck(small_dir, load.EVENTS_SUMMARY_REFERENCE_SQL))
+    assert_same_rows(wh.table("events_summary"), duck(small_dir, load.EVENTS_SUMMARY_RESTATED_SQL))
