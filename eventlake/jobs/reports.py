@@ -113,7 +113,8 @@ def actor_name_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def lookup_coverage_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    return q.lookup_coverage(context.events(spark, source_dir), context.lookups(spark, source_dir))
+    done = context.backfilled(spark, source_dir)
+    return q.lookup_coverage(done.warehouse.table("events"), done.warehouse.lookups(), done.lookup_counts)
 
 
 def lookup_duplicate_codes(spark: SparkSession, source_dir: str) -> DataFrame:

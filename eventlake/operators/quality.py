@@ -15,11 +15,12 @@ from eventlake.session import checked_broadcast, union_all
 JOIN_NAMES = ["actor1_country", "actor2_country", "event_code", "actor1_type"]
 
 
-def lookup_coverage(events: DataFrame, lookups: DataFrame) -> DataFrame:
+def lookup_coverage(events: DataFrame, lookups: DataFrame, counts: dict[str, int] | None = None) -> DataFrame:
     """Codes used by events that their lookup does not know, per label join.
 
     Counts are pre-aggregated per code before the anti join, so a hot code is
-    one row, and the (bounded) code list is broadcast behind a count check.
+    one row, and the (bounded) code list is broadcast behind a count check;
+    ``counts`` may carry the lists' row counts already known from their load.
     """
     parts = []
     for name, (key, list_name, _) in zip(JOIN_NAMES, LABEL_JOINS):
@@ -27,7 +28,8 @@ def lookup_coverage(events: DataFrame, lookups: DataFrame) -> DataFrame:
             F.count(F.lit(1)).alias("events")
         )
         known = lookups.where(F.col("list_name") == list_name).select("code").distinct()
-        missing = used.join(checked_broadcast(known), "code", "left_anti")
+        rows = None if counts is None else counts.get(list_name)
+        missing = used.join(checked_broadcast(known, rows=rows), "code", "left_anti")
         parts.append(missing.select(F.lit(name).alias("lookup_join"), "code", "events"))
     return union_all(parts)
 
