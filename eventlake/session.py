@@ -35,8 +35,7 @@ def shared_dir(spark: SparkSession) -> str:
         return current.rstrip("/")
     local = tempfile.mkdtemp(prefix="eventlake-")
     spark.sparkContext.setCheckpointDir(local)
-    spark.conf.set("spark.checkpoint.dir", local)
-    return local
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def fresh_dir(spark: SparkSession, label: str) -> str:
@@ -44,6 +43,17 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/eventlake/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` to the shared work folder and read it back.
+
+    Cuts the lineage: what follows survives a lost executor without repeating
+    the work before it, and steps that use the frame twice compute it once.
+    """
+    path = fresh_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def ensure_local_dir(path: str) -> str:
     """Create ``path`` if it is a local path; remote URIs are created by writers."""
     if "://" not in path or path.startswith("file:"):
