@@ -40,7 +40,7 @@ def _fits(threshold: int) -> str:
 
 
 def _leading(sets: DataFrame, threshold: int) -> DataFrame:
-    """The leading shingles ``(id, n, token, pos, others)`` that other sets have too.
+    """The leading shingles ``(id, n, token, pos)`` that other sets have too.
 
     The order is: shingles in the lowest part of the hash range by the number
     of sets they are in, then all others by hash.  Frequencies are counted for
@@ -63,18 +63,20 @@ def _leading(sets: DataFrame, threshold: int) -> DataFrame:
             "rank": F.row_number().over(by_set.orderBy(F.expr(f"token >= {low}"), F.expr(f"if(token < {low}, others, 0)"), "token")),
         }
     ).withColumn("pos", F.expr(f"if(token < {low}, n_low - met_low + rank - 1, i)"))
-    return placed.where(f"pos < {lead}").select("id", "n", "token", "pos", "others")
+    return placed.where(f"pos < {lead}").select("id", "n", "token", "pos")
 
 
 def size_boundary(leading: DataFrame) -> int:
     """The size up to which enumerating subsets is the cheaper way.
 
-    Adds up both costs by size class (powers of two, so at most 64 rows).
+    The cost of a set is the number of places where it meets others: its subsets
+    or its inverted lists.  In each it is compared once, with the centre.  Both
+    are added up by size class (powers of two, so at most 64 rows).
     """
-    per_set = leading.groupBy("id", "n").agg(F.count("*").alias("k"), F.sum("others").alias("scan"))
+    per_set = leading.groupBy("id", "n").agg(F.count("*").alias("k"))
     costs = (
         per_set.groupBy(F.expr("int(log2(n))").alias("c"))
-        .agg(F.sum(F.expr("double(k * (k - 1) / 2)")).alias("enumerate"), F.sum(F.expr("double(scan)")).alias("scan"))
+        .agg(F.sum(F.expr("double(k * (k - 1) / 2)")).alias("enumerate"), F.sum(F.expr("double(k)")).alias("scan"))
         .orderBy("c")
         .collect()
     )
