@@ -29,6 +29,8 @@ from eventlake.operators.components import connected_components
 from eventlake.session import checked_broadcast, materialize
 
 SUBSET_SIZE = 2
+#: Sets up to this number have their sizes broadcast: 24 bytes each.
+MAX_SIZES = 1_000_000
 #: Size bands of the last comparison: two percent wide.
 BANDS = 50
 
@@ -50,22 +52,29 @@ def _leading(sets: DataFrame, threshold: int) -> DataFrame:
     part = (100 - threshold) / 100 * 1.25
     low = -(2**63) + int(part * 2**64)
     lead = f"(n * {100 - threshold} div 100 + {SUBSET_SIZE})"
-    sent = sets.selectExpr("id", "n", f"size(filter(shingles, t -> t < {low})) as n_low", "shingles").selectExpr(
-        "id", "n", "n_low", f"slice(shingles, 1, cast(greatest(n_low, {lead}) as int)) as tokens"
-    )
-    rows = sent.selectExpr("id", "n", "n_low", "posexplode_outer(tokens) as (i, token)")
+    sized = sets.selectExpr("id", "n", f"size(filter(shingles, t -> t < {low})) as n_low", "shingles")
+    rows = sized.selectExpr("id", f"explode_outer(slice(shingles, 1, int(greatest(n_low, {lead})))) as token")
     shared = rows.groupBy("token").agg(F.count("*").alias("others")).where("others > 1")
-    met = rows.join(shared, "token")
+    met = rows.join(shared, "token").join(checked_broadcast(sized.select("id", "n", "n_low"), MAX_SIZES), "id")
     by_set = Window.partitionBy("id", "n")
     placed = met.withColumns(
         {
             "met_low": F.sum(F.expr(f"int(token < {low})")).over(by_set),
-            "rank": F.row_number().over(by_set.orderBy(F.expr(f"token >= {low}"), F.expr(f"if(token < {low}, others, 0)"), "token")),
+            "rank": F.row_number().over(by_set.orderBy(F.expr(f"token >= {low}"), "others", "token")),
         }
-    ).withColumn("pos", F.expr(f"if(token < {low}, n_low - met_low + rank - 1, i)"))
+    )
+    # The others by hash follow all of the lowest part, which is all that needs to be known of their place.
+    placed = placed.withColumn("pos", F.expr(f"if(token < {low}, n_low - met_low + rank - 1, n_low)"))
     return placed.where(f"pos < {lead}").select("id", "n", "token", "pos")
 
 
+def _own_shingles(sets: DataFrame) -> DataFrame:
+    """``(id, own)``: how many shingles of each set are in no other of these sets."""
+    rows = sets.selectExpr("id", "explode_outer(shingles) as token")
+    alone = rows.groupBy("token").agg(F.count("*").alias("n"), F.min("id").alias("id")).where("n = 1")
+    return alone.groupBy("id").agg(F.count("*").alias("own"))
+
+
 def size_boundary(leading: DataFrame) -> int:
     """The size up to which enumerating subsets is the cheaper way.
 
@@ -96,7 +105,7 @@ def _meetings(leading: DataFrame, threshold: int) -> DataFrame:
     subsets = x.join(y, F.expr("x.id = y.id and x.n = y.n and x.token < y.token")).selectExpr(
         "xxhash64(x.token, y.token) as key", "x.id", "x.n", "least(x.pos, y.pos) as pos"
     )
-    lists = leading.where((F.col("n") * 100 >= threshold * edge) & (F.col("pos") < F.expr(f"n * {100 - threshold} div 100 + 1")))
+    lists = leading.where(f"100 * n >= {threshold} * {edge} and 100 * (n - pos) >= {threshold} * n")
     lists = lists.selectExpr("token as key", "id", "n", "pos")
     heavy = lists.groupBy("key").agg(F.max("n").alias("largest")).where(F.col("largest") > edge).select("key")
     return subsets.union(lists.join(heavy, "key", "left_semi").select("key", "id", "n", "pos"))
@@ -107,7 +116,7 @@ def _links(pairs: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:
     a = sets.selectExpr("id as a", "shingles as s")
     b = sets.selectExpr("id as b", "shingles as t")
     common = pairs.join(a, "a").join(b, "b").selectExpr("a", "b", "size(s) + size(t) as total", "size(array_intersect(s, t)) as c")
-    return common.where(f"100 * c >= {threshold} * (total - c)").select("a", "b")
+    return common.where(f"100 * c >= {threshold} * (total - c)").select("a", "b").distinct()
 
 
 def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: int = 80) -> DataFrame:
@@ -132,6 +141,12 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     firsts = materialize(folded, "sets")
 
     leading = materialize(_leading(firsts.withColumnRenamed("first", "id"), threshold), "leading")
+    met = checked_broadcast(leading.select("id").distinct())
+    sets = materialize(shingle_sets(texts.join(met, "id", "left_semi")), "full-sets")
+    # What a set has for itself limits what it can share; most that only repeat a common passage end here.
+    own = checked_broadcast(materialize(_own_shingles(sets), "own"))
+    leading = leading.join(own, "id", "left").where(f"100 * (n - coalesce(own, 0)) >= {threshold} * n")
+    leading = materialize(leading.selectExpr("id", "n", "token", "greatest(pos, own) as pos"), "leading")
     meetings = materialize(_meetings(leading, threshold), "meetings")
     centre = meetings.groupBy("key").agg(F.min(F.struct(F.expr("pos / n").alias("own"), "id", "n", "pos")).alias("c"), F.count("*").alias("size"))
     centre = centre.where("size > 1").selectExpr("key", "c.id", "c.n", "c.pos")
@@ -139,8 +154,6 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     near = meetings.alias("x").join(centre.alias("y"), F.expr(f"x.key = y.key and x.id <> y.id and {_fits(threshold)}"))
     near = materialize(near.selectExpr(*order).distinct(), "pairs")
 
-    met = checked_broadcast(meetings.select("id").distinct())
-    sets = materialize(shingle_sets(texts.join(met, "id", "left_semi")).distinct(), "full-sets")
     links = materialize(_links(near, sets, threshold), "links")
     reached = connected_components(links)
 
