@@ -94,4 +94,4 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def page_archive(spark: SparkSession, folder: str) -> DataFrame:
     """What the web archives of all pages hold, as read back from them."""
-    return archive_pages(_table(spark, folder, "pages")).drop("url", "payload")
+    return archive_pages(_table(spark, folder, "pages"), payloads=False).drop("url", "payload")

@@ -130,8 +130,8 @@ def parse_record(item: bytes) -> tuple[int, str | None, int, str, str, int | Non
     return number("WARC-Record-ID"), fields.get("WARC-Target-URI"), length, digest, fields["WARC-Type"], number("WARC-Refers-To"), payload
 
 
-def read_archives(archives: DataFrame, folder: str) -> DataFrame:
-    """The records of the listed archives, each checked against its digest."""
+def read_archives(archives: DataFrame, folder: str, payloads: bool = True) -> DataFrame:
+    """The records of the listed archives, each checked against its digest; without ``payloads`` only their headers."""
     columns = ["page_id", "url", "payload_bytes", "payload_digest", "record_type", "refers_to", "payload"]
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -140,7 +140,8 @@ def read_archives(archives: DataFrame, folder: str) -> DataFrame:
             for name in batch["name"]:
                 rows, size = [], 0
                 for item in read_records(store, f"{base}/{name}"):
-                    rows.append(parse_record(item))
+                    found = parse_record(item)
+                    rows.append(found if payloads else (*found[:-1], None))
                     size += len(item)
                     if size >= SAMPLE_BYTES:
                         yield pd.DataFrame(rows, columns=columns).astype({"refers_to": "Int64"})
@@ -152,7 +153,7 @@ def read_archives(archives: DataFrame, folder: str) -> DataFrame:
 
 
 def archive_pages(
-    pages: DataFrame, folder: str | None = None, least_bytes: int = 0, id_col: str = "page_id", url_col: str = "url", html_col: str = "html"
+    pages: DataFrame, folder: str | None = None, least_bytes: int = 0, payloads: bool = True, id_col: str = "page_id", url_col: str = "url", html_col: str = "html"
 ) -> DataFrame:
     """Archive every page below ``folder`` (a new shared one by default) and return what the archives hold.
 
@@ -169,4 +170,4 @@ def archive_pages(
     stored = keys.where(f"size >= {least_bytes}").groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("n"))
     again = keys.join(stored.where("n > 1"), "digest").where(f"page_id < refers_to and size >= {least_bytes}")
     again = again.select("page_id", "refers_to").distinct()
-    return read_archives(write_archives(rows.join(checked_broadcast(again), "page_id", "left"), folder), folder)
+    return read_archives(write_archives(rows.join(checked_broadcast(again), "page_id", "left"), folder), folder, payloads)
