@@ -146,7 +146,11 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     # What a set has for itself limits what it can share; most that only repeat a common passage end here.
     own = checked_broadcast(materialize(_own_shingles(sets), "own"))
     leading = leading.join(own, "id", "left").where(f"100 * (n - coalesce(own, 0)) >= {threshold} * n")
-    leading = materialize(leading.selectExpr("id", "n", "token", "greatest(pos, own) as pos"), "leading")
+    leading = leading.join(leading.groupBy("token").agg(F.count("*").alias("k")).where("k > 1"), "token", "left_semi")
+    # All that comes before two sets' first common shingle is not common either.
+    before = F.row_number().over(Window.partitionBy("id", "n").orderBy("pos", "token"))
+    leading = leading.withColumn("before", before).selectExpr("id", "n", "token", "greatest(pos, coalesce(own, 0) + before - 1) as pos")
+    leading = materialize(leading, "leading")
     meetings = materialize(_meetings(leading, threshold), "meetings")
     centre = meetings.groupBy("key").agg(F.min(F.struct(F.expr("pos / n").alias("own"), "id", "n", "pos")).alias("c"), F.count("*").alias("size"))
     centre = centre.where("size > 1").selectExpr("key", "c.id", "c.n", "c.pos")
