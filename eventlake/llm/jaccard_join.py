@@ -68,6 +68,15 @@ def _leading(sets: DataFrame, threshold: int) -> DataFrame:
     return placed.where(f"pos < {lead}").select("id", "n", "token", "pos")
 
 
+def _ranked(sets: DataFrame, threshold: int) -> DataFrame:
+    """``(key, id, part, n, pos)``: leading shingles of a few sets, ordered by frequency over their whole contents."""
+    rows = sets.selectExpr("id", "part", "size(shingles) as n", "explode_outer(shingles) as key")
+    shared = rows.join(rows.groupBy("key").agg(F.count("*").alias("k")).where("k > 1"), "key")
+    of_set = Window.partitionBy("id", "n")
+    place = F.col("n") - F.count("*").over(of_set) + F.row_number().over(of_set.orderBy("k", "key")) - 1
+    return shared.withColumn("pos", place).where(f"100 * (n - pos) >= {threshold} * n").select("key", "id", "part", "n", "pos")
+
+
 def _own_shingles(sets: DataFrame) -> DataFrame:
     """``(id, own)``: how many shingles of each set are in no other of these sets."""
     rows = sets.selectExpr("id", "explode_outer(shingles) as token")
@@ -163,7 +172,10 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     # Members that the comparison with their centre left in another component.
     known = meetings.join(reached.withColumnRenamed("node", "id"), "id", "left").selectExpr("*", "coalesce(component, id) as part")
-    home = centre.join(reached.withColumnRenamed("node", "id"), "id", "left").selectExpr("key", "coalesce(component, id) as home")
+    several = known.groupBy("key").agg(F.min("part").alias("p"), F.max("part").alias("q")).where("p <> q")
+    open_sets = checked_broadcast(materialize(known.join(several, "key", "left_semi").select("id", "part").distinct(), "open"))
+    known = materialize(_ranked(sets.join(open_sets, "id").distinct(), threshold), "open-leading")
+    home = known.groupBy("key").agg(F.mode("part", True).alias("home"))
     band = f"int({BANDS} * ln({{0}}))"
     apart = known.join(home, "key").where("part <> home").selectExpr(
         "key", "id", "n", "pos", "part",
