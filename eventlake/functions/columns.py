@@ -40,6 +40,10 @@ STAMP_PATTERN = r"\d{14}"
 WHOLE_NUMBER_PATTERN = r"^[+-]?[0-9]+$"
 
 
+# A decimal number; a plain cast would also take type suffixes such as "12d".
+NUMBER = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+
+
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -102,12 +106,13 @@ def whole_number(c) -> Column:
 
 def to_number(c, spark_type: str) -> Column:
     """Text to a floating-point number; null when not a number."""
-    return _col(c).try_cast(spark_type)
+    return F.when(_col(c).rlike(NUMBER), _col(c).try_cast(spark_type))
 
 
 def coerce_size(c, tokens=DEFAULT_NULL_TOKENS) -> Column:
     """A size field as a double: missing or non-numeric text gives 0."""
-    return F.coalesce(null_tokens(c, tokens).try_cast("double"), F.lit(0.0))
+    text = null_tokens(c, tokens)
+    return F.coalesce(F.when(text.rlike(NUMBER), text.try_cast("double")), F.lit(0.0))
 
 
 def bytes_to_mib(c) -> Column:
@@ -196,7 +201,7 @@ def convert_sql(x: str, spark_type: str) -> str:
     if spark_type == "bigint":
         return f"CASE WHEN {x} RLIKE '^[+-]?[0-9]+$' THEN try_cast({x} AS BIGINT) END"
     if spark_type in ("float", "double"):
-        return f"try_cast({x} AS {spark_type.upper()})"
+        return f"CASE WHEN {x} RLIKE r'{NUMBER}' THEN try_cast({x} AS {spark_type.upper()}) END"
     if spark_type == "date":
         return f"CASE WHEN {x} RLIKE '^[0-9]{{8}}$' THEN try_to_date({x}, 'yyyyMMdd') END"
     if spark_type == "timestamp_ntz":

@@ -14,7 +14,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlake.session import shared_dir
+from eventlake.operators.components import connected_components
+from eventlake.session import materialize, shared_dir
+
 
 def interaction_edges(events: DataFrame) -> DataFrame:
     """Weighted directed edges actor-1 country -> actor-2 country (different codes)."""
@@ -29,7 +31,6 @@ def interaction_edges(events: DataFrame) -> DataFrame:
     )
 
 
-STEPS_PER_ROUND = 8
 CHECKPOINT_EVERY = 10
 EDGES_PER_PARTITION = 200_000
 
@@ -144,35 +145,6 @@ def distributed_pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1
     )
 
 
-def connected_components(pairs: DataFrame, max_rounds: int = 200) -> DataFrame:
-    """Min-label propagation over undirected edges ``(a, b)``.
-
-    Returns ``(node, component)``, the component being the smallest node of
-    its connected component.  Self-loops make each step a single join and
-    grouped minimum over the current labels, so steps chain lazily and each
-    round is checkpointed.
-    """
-    undirected = pairs.select("a", "b").union(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    loops = undirected.select("a", F.col("a").alias("b"))
-    adj = _round(undirected.union(loops).distinct())
-    labels = _round(adj.select(F.col("a").alias("node")).distinct().withColumn("label", F.col("node")))
-
-    def step(lab: DataFrame) -> DataFrame:
-        return adj.join(lab, adj["b"] == lab["node"]).groupBy(F.col("a").alias("node")).agg(F.min("label").alias("label"))
-
-    for _ in range(max_rounds):
-        before = labels
-        for _ in range(STEPS_PER_ROUND - 1):
-            before = step(before)
-        last = step(before)
-        fixed = _round(last.join(before.select("node", F.col("label").alias("old")), "node"))
-        changed = fixed.where(F.col("label") != F.col("old")).count()
-        labels = fixed.select("node", "label")
-        if changed == 0:
-            break
-    return labels.select("node", F.col("label").alias("component"))
-
-
 def country_components(events: DataFrame) -> DataFrame:
     edges = interaction_edges(events).select(F.col("src").alias("a"), F.col("dst").alias("b"))
     comps = connected_components(edges)
@@ -180,41 +152,25 @@ def country_components(events: DataFrame) -> DataFrame:
     return comps.join(sizes, "component").select(F.col("node").alias("code"), "component", "size")
 
 
-def story_components(mentions: DataFrame, max_rounds: int = 200) -> DataFrame:
+def story_components(mentions: DataFrame) -> DataFrame:
     """Events linked through shared documents, grouped into connected stories.
 
-    Works on the bipartite (event, document) graph: documents take the
-    smallest label of their events, events the smallest label of their
-    documents (every event has a document, so its own label is among them).
-    Each step reads the labels once, so steps chain lazily and each round is
-    checkpointed.  Every step is a grouped minimum with partial aggregation,
-    so a very widely mentioned event never lands whole in one task.
+    Each event is linked to the first event of every document that mentions it,
+    which connects the same events as linking all pairs would.  The first event
+    is a grouped minimum, so a document or event with very many mentions is never
+    gathered in one task.
     """
-    pairs = _round(
-        mentions.where(F.col("MentionIdentifier").isNotNull())
+    pairs = materialize(
+        mentions.where(F.col("MentionIdentifier").isNotNull() & F.col("GLOBALEVENTID").isNotNull())
         .select(F.col("GLOBALEVENTID").alias("event"), F.col("MentionIdentifier").alias("doc"))
-        .distinct()
+        .distinct(),
+        "event-documents",
     )
-    labels = _round(pairs.select("event").distinct().withColumn("label", F.col("event")))
-
-    def step(lab: DataFrame) -> DataFrame:
-        doc_label = pairs.join(lab, "event").groupBy("doc").agg(F.min("label").alias("dl"))
-        return pairs.join(doc_label, "doc").groupBy("event").agg(F.min("dl").alias("label"))
-
-    for _ in range(max_rounds):
-        before = labels
-        for _ in range(STEPS_PER_ROUND // 2 - 1):
-            before = step(before)
-        last = step(before)
-        fixed = _round(last.join(before.select("event", F.col("label").alias("old")), "event"))
-        changed = fixed.where(F.col("label") != F.col("old")).count()
-        labels = fixed.select("event", "label")
-        if changed == 0:
-            break
+    first = pairs.groupBy("doc").agg(F.min("event").alias("b"))
+    links = pairs.join(first, "doc").select(F.col("event").alias("a"), "b").distinct()
+    labels = materialize(connected_components(links).select(F.col("node").alias("event"), F.col("component").alias("label")), "stories")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("events"))
-    docs = pairs.join(labels, "event").select("label", "doc").distinct().groupBy("label").agg(
-        F.count(F.lit(1)).alias("documents")
-    )
+    docs = first.join(labels, first["b"] == labels["event"]).groupBy("label").agg(F.count(F.lit(1)).alias("documents"))
     return labels.join(sizes, "label").join(docs, "label").select(
         F.col("event").alias("GLOBALEVENTID"), F.col("label").alias("story"), "events", "documents"
     )

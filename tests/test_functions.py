@@ -53,3 +53,10 @@ def test_year_month_and_bounds(spark):
     assert as_date("1/3/2023") == dt.date(2023, 3, 1)
     assert as_date(dt.datetime(2023, 7, 1, 12, 0)) == dt.date(2023, 7, 1)
     assert F is not None
+
+
+def test_numbers_with_type_suffixes_are_not_numbers(spark):
+    from eventlake.functions.columns import coerce_size
+
+    sizes = spark.createDataFrame([("12d",), ("1f",), ("1e3",), ("12.5",), ("-",), (None,)], "s string")
+    assert [r[0] for r in sizes.select(coerce_size("s")).collect()] == [0.0, 0.0, 1000.0, 12.5, 0.0, 0.0]
