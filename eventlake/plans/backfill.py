@@ -32,6 +32,7 @@ from eventlake.plans.lake import load_feed, record_rejects
 from eventlake.plans.warehouse import Warehouse
 from eventlake.schemas import EVENTS, GKG, MENTIONS, FeedSpec
 from eventlake.session import ensure_utc, union_all, wide_row_codegen
+from eventlake.sources.archives import PublishedFeed
 from eventlake.sources.raw import RawTables
 
 log = logging.getLogger("eventlake")
@@ -73,7 +74,7 @@ def windowed_manifest(raw: RawTables, config: BackfillConfig) -> DataFrame:
 
 def run_backfill(
     spark: SparkSession,
-    raw: RawTables,
+    raw: RawTables | PublishedFeed,
     lake_root: str,
     database: str,
     config: BackfillConfig | None = None,
@@ -97,10 +98,11 @@ def run_backfill(
     files = {feed: n for feed, n, _ in report}
 
     def load(spec: FeedSpec):
+        archives = feed_archives(windowed, spec.token)
         return load_feed(
             spark,
-            raw.records(spec.name),
-            feed_archives(windowed, spec.token),
+            raw.records(spec.name, archives),
+            archives,
             spec,
             lake_root,
             config.null_tokens,
@@ -124,11 +126,11 @@ def run_backfill(
     return BackfillResult(warehouse, report, rejects, counts, run_id)
 
 
-def load_gkg(spark: SparkSession, raw: RawTables, lake_root: str, config: BackfillConfig | None = None):
+def load_gkg(spark: SparkSession, raw: RawTables | PublishedFeed, lake_root: str, config: BackfillConfig | None = None):
     """Load the windowed knowledge-graph archives into the lake."""
     config = config or BackfillConfig()
-    windowed = windowed_manifest(raw, config)
+    archives = feed_archives(windowed_manifest(raw, config), GKG.token)
     return load_feed(
-        spark, raw.records("gkg"), feed_archives(windowed, GKG.token), GKG, lake_root,
+        spark, raw.records("gkg", archives), archives, GKG, lake_root,
         config.null_tokens, config.on_error,
     )

@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlake.operators.feeds import FIELD_COUNT
-from eventlake.schemas import LOOKUPS, FeedSpec
+from eventlake.schemas import EVENTS, GKG, LOOKUPS, MENTIONS, FeedSpec
+from eventlake.session import checked_broadcast, materialize, union_all
 
 LINE_SCHEMA = "source_file string, line_no bigint, line string"
 ARROW_LINES = pa.schema([("source_file", pa.string()), ("line_no", pa.int64()), ("line", pa.string())])
@@ -29,6 +30,7 @@ BATCH_ROWS = 65536
 def _unzip_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     import io
     import zipfile
+    import zlib
 
     for batch in batches:
         paths = batch.column("path").to_pylist()
@@ -52,7 +54,7 @@ def _unzip_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                     {"source_file": files, "line_no": numbers, "line": lines}, schema=ARROW_LINES
                                 )
                                 files, numbers, lines = [], [], []
-            except (zipfile.BadZipFile, UnicodeDecodeError):
+            except (zipfile.BadZipFile, zlib.error, EOFError, UnicodeDecodeError):
                 # An unreadable archive yields one line with no text; the
                 # loader sees a line that stops early and rejects its day.
                 files, numbers, lines = [path], [0], [None]
@@ -62,19 +64,28 @@ def _unzip_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 )
 
 
-def archive_lines(spark: SparkSession, paths: list[str] | DataFrame) -> DataFrame:
+#: Spark reports local paths as ``file:/...``, however they were written.
+_PLAIN = "regexp_replace({0}, '^(file:)?/+', 'file:/')"
+
+
+def archive_lines(spark: SparkSession, archives: list[str] | DataFrame, folder: str | None = None) -> DataFrame:
     """``(source_file, line_no, line)`` of every listed archive.
 
-    ``paths`` is a list of archive locations or a frame with a ``FileUrl``
-    column (for example the windowed file list of one feed).
+    ``archives`` is a list of URLs or a frame with a ``FileUrl`` column (for
+    example the windowed file list of one feed).  ``source_file`` is the URL as
+    listed.  ``folder`` names where the archives were downloaded to, under the
+    file names of their URLs; without it they are read from the URLs themselves.
     """
-    if isinstance(paths, DataFrame):
-        paths = [r["FileUrl"] for r in paths.select("FileUrl").distinct().collect()]
-    if not paths:
+    if isinstance(archives, DataFrame):
+        archives = [r["FileUrl"] for r in archives.select("FileUrl").distinct().collect()]
+    if not archives:
         return spark.createDataFrame([], LINE_SCHEMA)
-    files = spark.read.format("binaryFile").load(paths).select("path", "content")
+    places = [f"{folder.rstrip('/')}/{url.rpartition('/')[2]}" if folder else url for url in archives]
+    listed = spark.createDataFrame(list(zip(archives, places)), "url string, place string").selectExpr("url", f"{_PLAIN.format('place')} as place")
+    files = spark.read.format("binaryFile").load(places).selectExpr(f"{_PLAIN.format('path')} as place", "content")
+    files = files.join(checked_broadcast(listed, rows=len(archives)), "place").selectExpr("url as path", "content")
     # One archive per task slot keeps each task's memory to one archive.
-    files = files.repartition(max(1, min(len(paths), 10_000)), "path")
+    files = files.repartition(max(1, min(len(archives), 10_000)), "path")
     return files.mapInArrow(_unzip_lines, LINE_SCHEMA)
 
 
@@ -88,9 +99,9 @@ def split_fields(lines: DataFrame, spec: FeedSpec) -> DataFrame:
     )
 
 
-def read_archives(spark: SparkSession, paths, spec: FeedSpec) -> DataFrame:
+def read_archives(spark: SparkSession, archives: list[str] | DataFrame, spec: FeedSpec, folder: str | None = None) -> DataFrame:
     """Raw records of zipped archives, ready for :func:`eventlake.operators.feeds.parse_records`."""
-    return split_fields(archive_lines(spark, paths), spec)
+    return split_fields(archive_lines(spark, archives, folder), spec)
 
 
 def read_code_list(spark: SparkSession, path: str, list_name: str) -> DataFrame:
@@ -116,3 +127,29 @@ def read_code_list(spark: SparkSession, path: str, list_name: str) -> DataFrame:
 def read_file_list(spark: SparkSession, path: str) -> DataFrame:
     """A space-separated, headerless file list as raw ``(Size, Id, FileUrl)`` text."""
     return spark.read.csv(path, sep=" ", schema="Size string, Id string, FileUrl string", header=False, nullValue=None)
+
+
+class PublishedFeed:
+    """The feed as it is published: a file list, zipped archives and code-list files.
+
+    Offers the same tables as :class:`eventlake.sources.raw.RawTables`, so a
+    backfill can start from either.  ``code_lists`` maps list names to files;
+    ``folder`` is where the archives were downloaded to, if not read from their URLs.
+    """
+
+    def __init__(self, spark: SparkSession, file_list: str, code_lists: dict[str, str], folder: str | None = None):
+        self.spark = spark
+        self.file_list = file_list
+        self.code_list_files = code_lists
+        self.folder = folder
+
+    def masterlist(self) -> DataFrame:
+        return read_file_list(self.spark, self.file_list)
+
+    def records(self, feed: str, archives: DataFrame) -> DataFrame:
+        """Lines of the listed archives, unzipped once and kept in the shared work folder."""
+        spec = next(s for s in (EVENTS, MENTIONS, GKG) if s.name == feed)
+        return materialize(read_archives(self.spark, archives, spec, self.folder), f"{feed}-lines")
+
+    def code_lists(self) -> DataFrame:
+        return union_all([read_code_list(self.spark, path, name) for name, path in self.code_list_files.items()])

@@ -29,7 +29,8 @@ class RawTables:
     def update_lists(self) -> DataFrame:
         return self.table("update_lists")
 
-    def records(self, feed: str) -> DataFrame:
+    def records(self, feed: str, archives: DataFrame | None = None) -> DataFrame:
+        """All lines of a feed; loads pick those of the listed ``archives`` themselves."""
         return self.table(RECORD_TABLES[feed])
 
     def code_lists(self) -> DataFrame:

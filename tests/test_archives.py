@@ -6,9 +6,13 @@ import zipfile
 
 from pyspark.sql import functions as F
 
+from eventlake.jobs import context
 from eventlake.operators.feeds import parse_records
-from eventlake.sources.archives import read_archives, read_code_list
-from eventlake.schemas import EVENTS, MENTIONS
+from eventlake.plans.backfill import run_backfill
+from eventlake.schemas import EVENTS, LOOKUPS, MENTIONS, SUMMARY_COLUMNS
+from eventlake.session import fresh_dir
+from eventlake.sources.archives import PublishedFeed, read_archives, read_code_list
+from eventlake.sources.raw import RawTables
 
 
 def _write_zip(path, lines):
@@ -57,3 +61,38 @@ def test_code_list_file_header(spark, tmp_path):
     path.write_text("CODE\tLABEL\nAAA\tAland\nNAM\t\"Nam \"\"land\"\"\"\n")
     rows = sorted((r["line_no"] > 1, r["code"], r["label"]) for r in read_code_list(spark, str(path), "cameo_country").collect())
     assert rows == [(True, "AAA", "Aland"), (True, "NAM", 'Nam "land"')]
+
+
+def test_backfill_from_published_files_equals_raw_tables(spark, tmp_path, small_dir):
+    raw, feed, tables = RawTables(spark, small_dir), tmp_path / "feed", tmp_path / "raw"
+    feed.mkdir()
+    urls = []
+    for spec in (EVENTS, MENTIONS):
+        records = raw.records(spec.name).where("source_file like '%/202304%'")
+        chosen = [r[0] for r in records.select("source_file").distinct().orderBy("source_file").limit(6).collect()]
+        whole = records.where(F.col("source_file").isin(*chosen) & F.col(spec.names[-1]).isNotNull())
+        whole.write.parquet(f"{tables}/{'export' if spec is EVENTS else 'mention'}_records.parquet")
+        rows = whole.collect()
+        for url in chosen:
+            _write_zip(feed / url.rpartition("/")[2], ["\t".join(r[c] for c in spec.names) for r in rows if r["source_file"] == url])
+        urls += chosen
+    damaged = "http://feed.example/20230501000000.export.CSV.zip"  # made up: its day is skipped
+    (feed / damaged.rpartition("/")[2]).write_bytes(b"not a zip")
+    (tmp_path / "list.txt").write_text("".join(f"100 hash {u}\n" for u in [*urls, damaged]))
+    spark.createDataFrame([("100", "hash", u) for u in urls], "Size string, Id string, FileUrl string").write.parquet(f"{tables}/masterlist.parquet")
+    raw.code_lists().write.parquet(f"{tables}/code_lists.parquet")
+    files = {}
+    for name in LOOKUPS:
+        lines = raw.code_lists().where(F.col("list_name") == name).orderBy("line_no").collect()
+        files[name] = str(tmp_path / name)
+        (tmp_path / name).write_text("".join(f"{r['code']}\t{r['label']}\n" for r in lines), encoding="utf-8")
+
+    published = PublishedFeed(spark, str(tmp_path / "list.txt"), files, str(feed))
+    results = [
+        run_backfill(spark, source, fresh_dir(spark, "lake"), context.new_database_name())
+        for source in (published, RawTables(spark, str(tables)))
+    ]
+    got, want = (sorted(map(str, r.events_summary().select(*[c for c, _ in SUMMARY_COLUMNS]).collect())) for r in results)
+    assert got == want and len(got) > 0
+    skipped = [{(r["feed"], str(r["ingest_date"])) for r in x.rejects.collect()} for x in results]
+    assert skipped[0] - skipped[1] == {("export", "2023-05-01")}
