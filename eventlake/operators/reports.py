@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlake.functions.columns import year_month
+from eventlake.session import checked_broadcast
 
 
 def _month_bounds(month: str) -> tuple[dt.date, dt.date]:
@@ -304,22 +305,31 @@ def approx_tone_quantiles(summary: DataFrame, accuracy: int = 10000) -> DataFram
     )
 
 
+#: Parts of the hash range whose rows are counted to find where a stratum's sample ends.
+SAMPLE_BINS = 4096
+
+
 def stratified_sample(summary: DataFrame, fraction: float = 0.01, seed: int = 7, stratum: str = "Actor1_Country") -> DataFrame:
-    """A per-stratum Bernoulli sample that keeps at least one row of every stratum.
+    """``fraction`` of every stratum, rounded, and at least one row of it.
 
-    Each row draws a seeded uniform number and is kept when it is below
-    ``fraction``.  A stratum whose smallest number is not below ``fraction``
-    would be empty, so its row with the smallest number is added instead.
-    That row is found with a grouped ``min_by`` (partial aggregation, one row
-    per stratum), so no stratum is ever gathered into one task.
+    Rows are ordered by a seeded hash of their contents, and the first ones are
+    taken, so a seed always gives the same sample.  Counts by hash bin tell in
+    which bin a stratum's sample ends; only that bin's rows are put in order, so
+    no stratum is gathered in one task.
     """
     columns = summary.columns
-    keyed = summary.withColumn("_u", F.rand(seed))
-    sampled = keyed.where(F.col("_u") < fraction).select(*columns)
-    fallback = (
-        keyed.groupBy(stratum)
-        .agg(F.min_by(F.struct(*columns), F.col("_u")).alias("_row"), F.min("_u").alias("_min_u"))
-        .where(F.col("_min_u") >= fraction)
-        .select("_row.*")
+    keyed = summary.withColumn("_hash", F.xxhash64(F.lit(seed), *columns)).withColumn("_bin", F.pmod("_hash", F.lit(SAMPLE_BINS)))
+    of_stratum = Window.partitionBy(stratum)
+    counted = keyed.groupBy(stratum, "_bin").agg(F.count(F.lit(1)).alias("n")).select(
+        F.col(stratum).alias("_stratum"),
+        F.col("_bin").alias("_last"),
+        (F.sum("n").over(of_stratum.orderBy("_bin")) - F.col("n")).alias("before"),
+        "n",
+        F.greatest(F.lit(1), F.round(fraction * F.sum("n").over(of_stratum))).alias("wanted"),
     )
-    return sampled.unionByName(fallback)
+    ends = counted.where("before < wanted and wanted <= before + n").selectExpr("_stratum", "_last", "wanted - before as _take")
+    near = keyed.join(checked_broadcast(ends), F.col(stratum).eqNullSafe(F.col("_stratum")) & (F.col("_bin") <= F.col("_last")))
+    inner = near.where("_bin < _last").select(*columns)
+    place = F.row_number().over(of_stratum.orderBy("_hash"))
+    edge = near.where("_bin = _last").withColumn("_place", place).where("_place <= _take").select(*columns)
+    return inner.unionByName(edge)
