@@ -208,16 +208,16 @@ def file_load_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def latest_versions(rows: DataFrame) -> DataFrame:
-    """One row per event id: greatest ``DATEADDED``, then greatest ``source_file``.
+    """One row per event id: greatest ``DATEADDED``, then greatest ``source_file``, then greatest other columns.
 
-    Used both to build and to merge the current-events table: merging new days
-    is this function over the union of the table and the new rows, so the
-    result does not depend on arrival order.
+    The order covers every column, so the result does not depend on the order in
+    which rows arrive, and merging new days is this function over the union of
+    the table and the new rows.  A grouped maximum combines rows before they are
+    shuffled, however often an id repeats.
     """
-    order = Window.partitionBy("GLOBALEVENTID").orderBy(
-        F.col("DATEADDED").desc_nulls_last(), F.col("source_file").desc_nulls_last()
-    )
-    return rows.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") == 1).drop("_rank")
+    first = ["DATEADDED", "source_file"]
+    version = F.struct(*first, *[c for c in rows.columns if c not in first])
+    return rows.groupBy(F.col("GLOBALEVENTID").alias("_id")).agg(F.max(version).alias("_row")).select("_row.*").select(*rows.columns)
 
 
 def events_dedup_by_id(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -228,7 +228,6 @@ def events_dedup_by_id(spark: SparkSession, source_dir: str) -> DataFrame:
     return warehouse.table("events_current").select(*EVENT_REPORT_COLUMNS)
 
 
-
 # -- restated statements (DuckDB, over the raw tables) -- -------------------------------
 
 MANIFEST_LOAD_SQL = MANIFEST_SQL

@@ -129,10 +129,11 @@ class Warehouse:
         """Copy a feed into a table partitioned by event month, each row once.
 
         The copy is a single pass over the lake: rows are routed to their
-        month by a partition column, never by one query per month.
+        month by a partition column, never by one query per month.  The table
+        holds the feed's own columns and ``event_month``.
         """
         self.create_database()
-        monthly = rows.withColumn("event_month", year_month(F.col(spec.event_time)))
+        monthly = rows.select(*spec.names, year_month(F.col(spec.event_time)).alias("event_month"))
         (
             monthly.hint("rebalance", "event_month")
             .sortWithinPartitions("event_month", *spec.order_by)
