@@ -2,10 +2,9 @@
 
 Edges are aggregated from events first (one row per node pair), then each
 step joins the current node values with that edge table and aggregates.
-Several steps are chained lazily into one round; each round is materialised
-with a reliable checkpoint in the session's shared folder, so long iterations
-neither grow the plan nor lose progress when an executor is lost, and its
-convergence measure is a single number.  No step gathers the graph into one
+Several steps are chained lazily into one round; each round is written to the
+shared work folder, so long iterations neither grow the plan nor lose progress
+when an executor is lost, and its convergence measure is a single number.  No step gathers the graph into one
 task or onto the driver.
 """
 
@@ -15,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlake.operators.components import connected_components
-from eventlake.session import materialize, shared_dir
+from eventlake.session import materialize
 
 
 def interaction_edges(events: DataFrame) -> DataFrame:
@@ -31,118 +30,53 @@ def interaction_edges(events: DataFrame) -> DataFrame:
     )
 
 
-CHECKPOINT_EVERY = 10
-EDGES_PER_PARTITION = 200_000
+#: Steps planned together before their result is written and measured.
+STEPS_PER_ROUND = 8
 
 
-def _round(df: DataFrame) -> DataFrame:
-    """Materialise values with a reliable checkpoint (cuts lineage)."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10) -> DataFrame:
+    """``(code, rank, out_weight, in_weight)``: PageRank over weighted edges ``(src, dst, w)``.
 
-
-def _partitions(rows: int) -> int:
-    """Partitions for an aggregated graph table: sized to it, not to the raw data."""
-    return max(1, min(2000, -(-rows // EDGES_PER_PARTITION)))
-
-
-# Aggregated graphs up to this many edges are solved in one vectorised task;
-# larger ones use the distributed iteration below.
-LOCAL_SOLVE_MAX_EDGES = 5_000_000
-RANK_SCHEMA = "code string, rank double, out_weight bigint, in_weight bigint"
-
-
-def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-13, max_iter: int = 2000) -> DataFrame:
-    """Weighted PageRank of an aggregated edge table ``(src, dst, w)``.
-
-    The edge table has one row per node pair, so its size follows the number
-    of distinct codes, not the event volume.  When a count proves it at most
-    ``LOCAL_SOLVE_MAX_EDGES`` rows it is solved in one vectorised task
-    (Arrow-batched pandas); beyond that the distributed iteration runs.
+    Ranks sum to 1; the rank of nodes without out-edges is spread over all nodes.
+    That share is the same for every node, so ranks are proportional to the sum
+    of the series ``1 + A1 + AA1 + ...``, where ``A`` passes damped values along
+    the edges.  A step adds one term and needs no total over the graph.  Terms
+    soon shrink at a steady rate, which gives the rest of the series; how far it
+    can still be off follows from the last two terms.  Runs until all ranks
+    together are off by less than ``tol``.
     """
-    rows = edges.agg(F.count(F.lit(1)).alias("e")).collect()[0]["e"]
-    if rows > LOCAL_SOLVE_MAX_EDGES:
-        return distributed_pagerank(edges, damping, max(tol, 1e-10))
-
-    def solve(pdf):
-        """Power iteration over one edge table held in memory (numpy, sparse by index)."""
-        import numpy as np
-        import pandas as pd
-
-        codes, inverse = np.unique(np.concatenate([pdf["src"].to_numpy(), pdf["dst"].to_numpy()]), return_inverse=True)
-        m = len(pdf)
-        src, dst = inverse[:m], inverse[m:]
-        w = pdf["w"].to_numpy(dtype="float64")
-        n = len(codes)
-        out_total = np.bincount(src, weights=w, minlength=n)
-        in_total = np.bincount(dst, weights=w, minlength=n)
-        p = w / out_total[src]
-        has_out = out_total > 0
-        r = np.full(n, 1.0 / n)
-        for _ in range(max_iter):
-            nxt = damping * np.bincount(dst, weights=r[src] * p, minlength=n) + (1.0 - damping * r[has_out].sum()) / n
-            done = np.abs(nxt - r).sum() < tol
-            r = nxt
-            if done:
-                break
-        return pd.DataFrame(
-            {"code": codes, "rank": r, "out_weight": out_total.astype("int64"), "in_weight": in_total.astype("int64")}
-        )
-
-    return edges.groupBy(F.lit(0).alias("_graph")).applyInPandas(lambda key, pdf: solve(pdf), RANK_SCHEMA)
-
-
-def distributed_pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_iter: int = 500) -> DataFrame:
-    """Weighted PageRank whose ranks sum to 1; dangling rank is spread uniformly.
-
-    Each step: r'(v) = d * sum_u r(u) w(u,v) / W(u) + (1 - d * S) / N, with S
-    the rank held by nodes that have out-edges.  S and the L1 change of a step
-    come from one small aggregate, which also materialises the step (cached);
-    a reliable checkpoint every few steps cuts the lineage.  The edge table is
-    the aggregate of all events (one row per country pair), so it is
-    partitioned by its own size.
-    """
-    spark = edges.sparkSession
-    counts = edges.agg(F.count(F.lit(1)).alias("e")).collect()[0]
-    parts = _partitions(counts["e"])
-    out_w = edges.groupBy("src").agg(F.sum("w").alias("out_total"))
-    in_w = edges.groupBy("dst").agg(F.sum("w").alias("in_weight"))
-    trans = _round(
-        edges.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("out_total")).alias("p")).repartition(parts, "src")
+    edges = materialize(edges.select("src", "dst", "w"), "edges")
+    weights = (
+        edges.selectExpr("stack(2, src, w, 0L, dst, 0L, w) as (code, out_weight, in_weight)")
+        .groupBy("code")
+        .agg(F.sum("out_weight").alias("out_weight"), F.sum("in_weight").alias("in_weight"))
     )
-    nodes = edges.select(F.col("src").alias("node")).union(edges.select(F.col("dst").alias("node"))).distinct()
-    has_out = out_w.select(F.col("src").alias("node"), F.lit(True).alias("has_out"))
-    base = _round(
-        nodes.join(has_out, "node", "left")
-        .select("node", F.coalesce("has_out", F.lit(False)).alias("has_out"))
-        .repartition(parts, "node")
-    )
-    n = base.count()
-    if n == 0:
-        return spark.createDataFrame([], "code string, rank double, out_weight bigint, in_weight bigint")
-    ranks = base.withColumn("r", F.lit(1.0 / n))
-    held = ranks.agg(F.sum(F.when(F.col("has_out"), F.col("r")).otherwise(0.0))).collect()[0][0]
-    for i in range(1, max_iter + 1):
-        contrib = ranks.join(trans, ranks["node"] == trans["src"]).groupBy("dst").agg(F.sum(F.col("r") * F.col("p")).alias("c"))
-        teleport = (1.0 - damping * held) / n
-        new = base.join(contrib, base["node"] == contrib["dst"], "left").select(
-            "node", "has_out", (F.lit(damping) * F.coalesce("c", F.lit(0.0)) + F.lit(teleport)).alias("r")
-        )
-        new = _round(new) if i % CHECKPOINT_EVERY == 0 else new.persist()
-        stats = new.join(ranks.select("node", F.col("r").alias("r_old")), "node").agg(
-            F.sum(F.when(F.col("has_out"), F.col("r")).otherwise(0.0)).alias("held"),
-            F.sum(F.abs(F.col("r") - F.col("r_old"))).alias("delta"),
-        ).collect()[0]
-        ranks.unpersist()
-        ranks, held = new, stats["held"]
-        if stats["delta"] < tol:
+    weights = materialize(weights, "weights")
+    passed = edges.join(weights, F.col("src") == F.col("code")).selectExpr("src", "dst", f"{damping}D * w / out_weight as share", "0D as own")
+    # Each node also hands its sum so far to itself.
+    moves = materialize(passed.union(weights.selectExpr("code", "code", "0D", "1D")), "moves")
+
+    terms = weights.selectExpr("code", "1D as total", "1D as term", "0D as before")
+    while True:
+        for _ in range(STEPS_PER_ROUND):
+            terms = (
+                terms.join(moves, F.col("code") == F.col("src"))
+                .groupBy(F.col("dst").alias("code"))
+                .agg(
+                    F.sum(F.expr("own * total + share * term")).alias("total"),
+                    F.sum(F.expr("share * term")).alias("term"),
+                    F.sum(F.expr("own * term")).alias("before"),
+                )
+            )
+        terms = materialize(terms, "terms")
+        total, last, before = terms.agg(F.sum("total"), F.sum("term"), F.sum("before")).first()
+        rate = last / before if before else 0.0
+        rest = rate / (1 - rate)
+        unsteady = terms.agg(F.sum(F.abs(F.col("term") - rate * F.col("before")))).first()[0] or 0.0
+        whole = (total or 0.0) + rest * (last or 0.0)
+        if unsteady / (1 - rate) * damping / (1 - damping) <= tol * whole:
             break
-    return ranks.join(out_w, ranks["node"] == out_w["src"], "left").join(in_w, ranks["node"] == in_w["dst"], "left").select(
-        F.col("node").alias("code"),
-        F.col("r").alias("rank"),
-        F.coalesce("out_total", F.lit(0)).cast("bigint").alias("out_weight"),
-        F.coalesce("in_weight", F.lit(0)).cast("bigint").alias("in_weight"),
-    )
+    return terms.join(weights, "code").selectExpr("code", f"(total + {rest!r}D * term) / {whole!r}D as rank", "out_weight", "in_weight")
 
 
 def country_components(events: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from eventlake.jobs import context, insights
@@ -40,6 +41,21 @@ def test_pagerank_matches_dense_power_iteration(spark):
     assert got["AAA"][1:] == (3, 7) and got["FFF"][1:] == (0, 4)
 
 
+@pytest.mark.parametrize("edges", [
+    [("A", "B", 1), ("B", "A", 1), ("C", "A", 2)],  # values swap sides for ever
+    [("A", "B", 1), ("B", "C", 1), ("C", "D", 7)],  # ends in a node without out-edges
+    [(f"N{i}", f"N{i * j % 41}", i + j) for i in range(41) for j in (3, 5, 12) if i != i * j % 41],
+])
+def test_pagerank_of_swapping_ending_and_larger_graphs(spark, edges):
+    got = {r["code"]: r["rank"] for r in pagerank(spark.createDataFrame(edges, "src string, dst string, w bigint")).collect()}
+    want = brute_pagerank(edges)
+    assert set(got) == set(want) and all(abs(got[c] - want[c]) < 1e-9 for c in want)
+
+
+def test_pagerank_without_edges_is_empty(spark):
+    assert pagerank(spark.createDataFrame([], "src string, dst string, w bigint")).collect() == []
+
+
 def test_components_match_union_find(spark):
     pairs = [("a", "b"), ("b", "c"), ("x", "y"), ("z", "y"), ("m", "m2")]
     df = spark.createDataFrame(pairs, "a string, b string")
