@@ -14,7 +14,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventlake.plans.backfill import BackfillConfig, BackfillResult, load_gkg, run_backfill
+from eventlake.plans.backfill import BackfillConfig, BackfillResult, load_single_feed, run_backfill
 from eventlake.plans.lake import read_lake
 from eventlake.schemas import GKG
 from eventlake.session import ensure_utc, fresh_dir
@@ -86,6 +86,6 @@ def gkg(spark: SparkSession, source_dir: str) -> DataFrame:
         root = _gkg_roots.get(key)
         if root is None:
             root = fresh_dir(spark, "gkg")
-            load_gkg(spark, RawTables(spark, source_dir), root)
+            load_single_feed(spark, RawTables(spark, source_dir), GKG, root)
             _gkg_roots[key] = root
     return read_lake(spark, root, GKG)

@@ -23,7 +23,7 @@ from eventlake.operators.manifest import (
     feed_report,
     load_manifest,
 )
-from eventlake.plans.backfill import BackfillConfig, run_backfill, windowed_manifest
+from eventlake.plans.backfill import BackfillConfig, FurtherFeed, load_single_feed, log_report, run_backfill, windowed_manifest
 from eventlake.plans.lake import load_feed, read_lake
 from eventlake.plans.warehouse import Warehouse
 from eventlake.schemas import (
@@ -57,7 +57,9 @@ def manifest_load(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def manifest_feed_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Files and MiB per feed inside the default date window."""
-    return feed_report(date_window(manifest_load(spark, source_dir)))
+    report = feed_report(date_window(manifest_load(spark, source_dir)))
+    log_report(report)
+    return report
 
 
 def manifest_daily_batches(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -80,13 +82,12 @@ def lookup_tables_load(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _load_one_feed(spark: SparkSession, source_dir: str, spec, columns: list[str]) -> DataFrame:
     ensure_utc(spark)
-    raw = RawTables(spark, source_dir)
     root = fresh_dir(spark, spec.name)
-    archives = feed_archives(windowed_manifest(raw, BackfillConfig()), spec.token)
-    load_feed(spark, raw.records(spec.name), archives, spec, root)
+    load_single_feed(spark, RawTables(spark, source_dir), spec, root)
+    warehouse = Warehouse(spark, root, context.new_database_name())
+    warehouse.register_rejects()
     if spec is GKG:
         return read_lake(spark, root, spec).select(*columns)
-    warehouse = Warehouse(spark, root, context.new_database_name())
     warehouse.register_feed(spec)
     return warehouse.table(spec.name).select(*columns)
 
@@ -319,9 +320,11 @@ def custom_feed_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     ensure_utc(spark)
     raw = RawTables(spark, source_dir)
-    lines = raw.masterlist().select("Size", "Id", "FileUrl", F.col("FileUrl").alias("source_file"))
-    archives = windowed_manifest(raw, BackfillConfig()).select("FileUrl").distinct()
     root = fresh_dir(spark, "index")
-    load_feed(spark, lines, archives, ARCHIVE_INDEX, root, transform=index_transform)
+
+    def read(archives: DataFrame) -> DataFrame:
+        return raw.masterlist().select("Size", "Id", "FileUrl", F.col("FileUrl").alias("source_file"))
+
+    load_single_feed(spark, raw, FurtherFeed(ARCHIVE_INDEX, read, index_transform), root)
     ddl = "Size double, Id string, FileUrl string, source_file string, feed_name string, ingest_date date"
     return spark.read.schema(ddl).parquet(f"{root}/{ARCHIVE_INDEX.name}")

@@ -9,7 +9,7 @@ from pyspark.sql.functions import pandas_udf
 
 from eventlake.functions.columns import year_month
 from eventlake.operators.models import LABEL_JOINS
-from eventlake.session import checked_broadcast, union_all
+from eventlake.session import checked_broadcast, materialize, union_all
 
 # Join name for each of the flagship's four label joins, in join order.
 JOIN_NAMES = ["actor1_country", "actor2_country", "event_code", "actor1_type"]
@@ -62,21 +62,18 @@ def goldstein_mismatch(events: DataFrame, lookups: DataFrame, tolerance: float =
 def duplicate_ids(events: DataFrame, lake_columns: list[str]) -> DataFrame:
     """Event ids on more than one line: rows, archives, versions and exact copies.
 
-    Exact copies are counted by first collapsing identical whole rows (a
-    grouping on all columns), then counting distinct rows per id; no id's rows
-    are gathered into a list.
+    Ids that occur again are found from the id column alone.  Only their lines
+    are compared as whole rows, by collapsing identical ones before the count
+    per id; no id's rows are gathered into a list.
     """
-    per_row = events.groupBy(*lake_columns).agg(F.count(F.lit(1)).alias("_copies"))
-    distinct_rows = per_row.groupBy("GLOBALEVENTID").agg(F.count(F.lit(1)).alias("_distinct"))
-    stats = events.groupBy("GLOBALEVENTID").agg(
-        F.count(F.lit(1)).alias("rows"),
+    again = events.groupBy("GLOBALEVENTID").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("GLOBALEVENTID")
+    lines = events.join(checked_broadcast(materialize(again, "repeated-ids")), "GLOBALEVENTID", "left_semi")
+    distinct_rows = lines.groupBy(*lake_columns).agg(F.count(F.lit(1)).alias("copies"))
+    return distinct_rows.groupBy("GLOBALEVENTID").agg(
+        F.sum("copies").alias("rows"),
         F.countDistinct("source_file").alias("files"),
         F.countDistinct("DATEADDED").alias("versions"),
-    )
-    return (
-        stats.where(F.col("rows") > 1)
-        .join(distinct_rows, "GLOBALEVENTID")
-        .select("GLOBALEVENTID", "rows", "files", "versions", (F.col("rows") - F.col("_distinct")).alias("exact_copies"))
+        (F.sum("copies") - F.count(F.lit(1))).alias("exact_copies"),
     )
 
 

@@ -13,10 +13,12 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import uuid
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from eventlake.functions.columns import DEFAULT_NULL_TOKENS
 from eventlake.operators.lookups import load_code_lists
@@ -28,9 +30,9 @@ from eventlake.operators.manifest import (
     load_manifest,
 )
 from eventlake.operators.models import events_summary
-from eventlake.plans.lake import load_feed, record_rejects
+from eventlake.plans.lake import FeedLoad, load_feed, record_rejects
 from eventlake.plans.warehouse import Warehouse
-from eventlake.schemas import EVENTS, GKG, MENTIONS, FeedSpec
+from eventlake.schemas import EVENTS, MENTIONS, FeedSpec
 from eventlake.session import ensure_utc, union_all, wide_row_codegen
 from eventlake.sources.archives import PublishedFeed
 from eventlake.sources.raw import RawTables
@@ -38,6 +40,21 @@ from eventlake.sources.raw import RawTables
 log = logging.getLogger("eventlake")
 
 
+@dataclass(frozen=True)
+class FurtherFeed:
+    """A feed beyond the built-in ones.
+
+    ``read`` gets the listed archives (``FileUrl``) and returns their lines: the
+    spec's columns as text and ``source_file``, the archive's ``FileUrl``.
+    ``transform`` may change the validated rows before they are written; it
+    keeps ``ingest_date``.
+    """
+
+    spec: FeedSpec
+    read: Callable[[DataFrame], DataFrame]
+    transform: Callable[[DataFrame], DataFrame] | None = None
+
+
 @dataclass
 class BackfillConfig:
     """Parameters of a backfill run.
@@ -52,7 +69,7 @@ class BackfillConfig:
     on_error: str = "skip_day"
     null_tokens: tuple[str, ...] = DEFAULT_NULL_TOKENS
     feeds: tuple[FeedSpec, ...] = (EVENTS, MENTIONS)
-    extra_feeds: tuple[FeedSpec, ...] = field(default_factory=tuple)
+    extra_feeds: tuple[FurtherFeed, ...] = ()
 
 
 @dataclass
@@ -72,6 +89,18 @@ def windowed_manifest(raw: RawTables, config: BackfillConfig) -> DataFrame:
     return date_window(manifest, config.min_date, config.max_datetime)
 
 
+def log_report(report: DataFrame) -> list[tuple[str, int, float]]:
+    """Log files and size per feed; returns the report's rows, one for each feed."""
+    rows = [(r["feed"], r["files"], r["size_mib"]) for r in report.collect()]
+    for feed, files, size in rows:
+        log.info("feed %s: %d files, %.3f MiB", feed, files, size)
+    return rows
+
+
+def _as_feed(raw: RawTables | PublishedFeed, feed: FeedSpec | FurtherFeed) -> FurtherFeed:
+    return feed if isinstance(feed, FurtherFeed) else FurtherFeed(feed, lambda archives: raw.records(feed.name, archives))
+
+
 def run_backfill(
     spark: SparkSession,
     raw: RawTables | PublishedFeed,
@@ -85,9 +114,7 @@ def run_backfill(
     run_id = uuid.uuid4().hex
     windowed = windowed_manifest(raw, config).cache()
 
-    report = [(r["feed"], r["files"], r["size_mib"]) for r in feed_report(windowed).collect()]
-    for feed, files, size in report:
-        log.info("feed %s: %d files, %.3f MiB", feed, files, size)
+    report = log_report(feed_report(windowed))
 
     warehouse = Warehouse(spark, lake_root, database)
     warehouse.create_database()
@@ -97,25 +124,27 @@ def run_backfill(
 
     files = {feed: n for feed, n, _ in report}
 
-    def load(spec: FeedSpec):
-        archives = feed_archives(windowed, spec.token)
+    def load(feed: FurtherFeed) -> FeedLoad:
+        archives = feed_archives(windowed, feed.spec.token)
         return load_feed(
             spark,
-            raw.records(spec.name, archives),
+            feed.read(archives),
             archives,
-            spec,
+            feed.spec,
             lake_root,
             config.null_tokens,
             config.on_error,
-            archive_rows=files.get(spec.token),
+            archive_rows=files.get(feed.spec.token),
+            transform=feed.transform,
         )
 
     # The feeds are independent: their Spark jobs run side by side.
-    specs = (*config.feeds, *config.extra_feeds)
-    with wide_row_codegen(spark), ThreadPoolExecutor(max_workers=len(specs)) as pool:
-        loads = list(pool.map(load, specs))
-    rejects = union_all([ld.rejects for ld in loads])
-    record_rejects(spark, lake_root, rejects, run_id)
+    feeds = [_as_feed(raw, feed) for feed in (*config.feeds, *config.extra_feeds)]
+    with wide_row_codegen(spark), ThreadPoolExecutor(max_workers=len(feeds)) as pool:
+        loads = list(pool.map(load, feeds))
+    record_rejects(spark, lake_root, union_all([ld.rejects for ld in loads]), run_id)
+    warehouse.register_rejects()
+    rejects = warehouse.table("load_rejects").where(F.col("run_id") == run_id).select("feed", "ingest_date", "bad_lines")
     windowed.unpersist()
 
     for spec in (EVENTS, MENTIONS):
@@ -126,11 +155,20 @@ def run_backfill(
     return BackfillResult(warehouse, report, rejects, counts, run_id)
 
 
-def load_gkg(spark: SparkSession, raw: RawTables | PublishedFeed, lake_root: str, config: BackfillConfig | None = None):
-    """Load the windowed knowledge-graph archives into the lake."""
+def load_single_feed(
+    spark: SparkSession,
+    raw: RawTables | PublishedFeed,
+    feed: FeedSpec | FurtherFeed,
+    lake_root: str,
+    config: BackfillConfig | None = None,
+) -> FeedLoad:
+    """Load the windowed archives of one feed into the lake and record the days it skips."""
     config = config or BackfillConfig()
-    archives = feed_archives(windowed_manifest(raw, config), GKG.token)
-    return load_feed(
-        spark, raw.records("gkg", archives), archives, GKG, lake_root,
-        config.null_tokens, config.on_error,
+    feed = _as_feed(raw, feed)
+    archives = feed_archives(windowed_manifest(raw, config), feed.spec.token)
+    loaded = load_feed(
+        spark, feed.read(archives), archives, feed.spec, lake_root,
+        config.null_tokens, config.on_error, transform=feed.transform,
     )
+    record_rejects(spark, lake_root, loaded.rejects, uuid.uuid4().hex)
+    return loaded

@@ -64,11 +64,10 @@ def read_lake(spark: SparkSession, root: str, spec: FeedSpec) -> DataFrame:
 
 @dataclass
 class FeedLoad:
-    """What one feed load did: the days written and the days skipped."""
+    """What one feed load did: the days it skipped, with their bad lines."""
 
     feed: str
     label: str
-    loaded_days: list[dt.date]
     rejects: DataFrame
 
     @property
@@ -120,7 +119,7 @@ def load_feed(
         write_day_partitions(good, feed_path(root, spec), spec.order_by)
     for day in bad_days:
         log.warning("%s: skipped publish day %s because of bad lines", spec.name, day)
-    return FeedLoad(feed=spec.name, label=spec.token, loaded_days=[], rejects=rejects)
+    return FeedLoad(feed=spec.name, label=spec.token, rejects=rejects)
 
 
 def record_rejects(spark: SparkSession, root: str, rejects: DataFrame, run_id: str) -> None:
@@ -133,13 +132,6 @@ def record_rejects(spark: SparkSession, root: str, rejects: DataFrame, run_id: s
     stamped.coalesce(1).write.mode("append").option("compression", "zstd").parquet(f"{root}/rejects")
 
 
-def read_rejects(spark: SparkSession, root: str) -> DataFrame:
-    try:
-        return spark.read.schema(REJECTS_DDL).parquet(f"{root}/rejects")
-    except AnalysisException:
-        return spark.createDataFrame([], REJECTS_DDL)
-
-
 def write_snapshot(df: DataFrame, path: str, order_by: list[str]) -> None:
     """Replace a small table's snapshot with one sorted file."""
     df.coalesce(1).sortWithinPartitions(*order_by).write.mode("overwrite").option(

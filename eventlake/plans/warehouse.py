@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from eventlake.functions.columns import year_month
 from eventlake.operators.lookups import lookup_frame
 from eventlake.operators.models import MENTIONS_SUMMARY_SQL
-from eventlake.plans.lake import feed_path, write_snapshot
+from eventlake.plans.lake import REJECTS_DDL, feed_path, write_snapshot
 from eventlake.schemas import EVENTS, LOOKUPS, MENTIONS, FeedSpec
 
 SOURCE_FEEDS = (EVENTS, MENTIONS)
@@ -59,6 +59,13 @@ class Warehouse:
         self.spark.sql(f"ALTER TABLE {self.name(spec.name)} RECOVER PARTITIONS")
         self.spark.sql(f"REFRESH TABLE {self.name(spec.name)}")
 
+    def register_rejects(self) -> None:
+        """``load_rejects``: the skipped days of every run into this lake."""
+        self.create_database()
+        name = self.name("load_rejects")
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({REJECTS_DDL}) USING parquet LOCATION '{self.root}/rejects'")
+        self.spark.sql(f"REFRESH TABLE {name}")
+
     def load_lookups(self, lookups: DataFrame) -> dict[str, int]:
         """Replace each list's snapshot and table; returns rows per list."""
         self.create_database()

@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import functions as F
 
 from eventlake.operators.lookups import load_code_lists
 from eventlake.operators.models import events_summary
+from eventlake.operators.quality import duplicate_ids
+from eventlake.plans.backfill import FurtherFeed, load_single_feed
 from eventlake.plans.lake import load_feed, read_lake
-from eventlake.schemas import EVENTS
+from eventlake.plans.warehouse import Warehouse
+from eventlake.schemas import EVENTS, FeedSpec
 
 DAY1 = "http://feed.example.org/20230310120000.export.CSV.zip"
 DAY1B = "http://feed.example.org/20230310121500.export.CSV.zip"
@@ -122,3 +126,34 @@ def test_header_rule_of_code_lists(spark):
     )
     got = sorted((r["list_name"], r["code"], r["label"]) for r in load_code_lists(code_lists).collect())
     assert got == [("cameo_country", "NAM", "Namland "), ("cameo_fipscountry", "IN", "Inland")]
+
+
+def test_further_feed_goes_through_its_reader_and_transform(spark, tmp_path):
+    # A made-up feed of ratings; its second day has a score that is no number.
+    spec = FeedSpec("ratings", "ratings", [("item", "string"), ("score", "double")], order_by=("item",))
+    urls = [f"http://feed.example.org/202303{day}000000.ratings.zip" for day in ("10", "11")]
+
+    class Listed:
+        def masterlist(self):
+            return spark.createDataFrame([("5", "x", u) for u in [*urls, DAY1]], "Size string, Id string, FileUrl string")
+
+    def read(archives):
+        lines = spark.createDataFrame([(0, "a", "1.5"), (0, "b", "2"), (1, "c", "high"), (1, "d", "1")], "n int, item string, score string")
+        listed = {r["FileUrl"] for r in archives.collect()}
+        assert listed == set(urls)
+        return lines.selectExpr("item", "score", f"if(n = 0, '{urls[0]}', '{urls[1]}') as source_file")
+
+    root = str(tmp_path / "lake")
+    load_single_feed(spark, Listed(), FurtherFeed(spec, read, lambda rows: rows.withColumn("double_score", F.expr("2 * score"))), root)
+    stored = spark.read.parquet(f"{root}/ratings")
+    assert sorted((r["item"], r["double_score"], str(r["ingest_date"])) for r in stored.collect()) == [("a", 3.0, "2023-03-10"), ("b", 4.0, "2023-03-10")]
+    warehouse = Warehouse(spark, root, f"ratings_{uuid.uuid4().hex[:8]}")
+    warehouse.register_rejects()
+    skipped = warehouse.table("load_rejects").select("feed", "ingest_date", "bad_lines").collect()
+    assert [tuple(r) for r in skipped] == [("ratings", dt.date(2023, 3, 11), 1)]
+
+
+def test_duplicate_ids_count_rows_archives_versions_and_copies(spark):
+    rows = [(1, "f", "d"), (1, "f", "d"), (1, "g", None), (2, "f", "d"), (3, "f", "d"), (3, "f", "e")]
+    events = spark.createDataFrame(rows, "GLOBALEVENTID bigint, source_file string, DATEADDED string")
+    assert sorted(map(tuple, duplicate_ids(events, events.columns).collect())) == [(1, 3, 2, 1, 1), (3, 2, 1, 2, 0)]
