@@ -2,8 +2,9 @@
 
 Four forms are found by pattern: e-mail addresses, IP addresses, payment cards
 (with their check digit) and international phone numbers.  They seed a search
-for identifiers written in other ways.  Every identifier seen in a text is an
-*instance*; the word before it, alone and together with the shape of what
+for identifiers written in other ways: words with digits or ``@``, numbers in
+groups such as ``(555) 010 0199``, and addresses spelled out.  Each of these in a
+text is an *instance*; the word before it, alone and together with the shape of what
 follows, is a *pattern*.  Patterns that mostly stand before known identifiers
 gain confidence, and lend it to the other instances they stand before; a few
 rounds over the graph of patterns and instances settle both.  Instances after a
@@ -20,13 +21,24 @@ from eventlake.session import checked_broadcast, materialize
 KINDS = ("email", "ip", "card", "phone")
 # Runs are matched whole and only from their start, so that a long run costs one pass.
 _NAME = "[A-Za-z0-9._%+-]"
+_BLANK = r"[ \t-\r]"
+_WORD = r"""[^ \t-\r@,;:!?()\[\]{}<>"\x27]++"""
+_AT, _DOT = (rf"{_BLANK}*+[(\[{{<]{_BLANK}*+{word}{_BLANK}*+[)\]}}>]{_BLANK}*+" for word in ("at", "dot"))
+#: Addresses such as "jane at mail dot example", "jane[at]mail.example" and "jane @ mail.example".
+_SPELLED = (
+    rf"(?i:{_WORD}(?:{_AT}|@|{_BLANK}++@{_BLANK}++(?=[^ \t-\r]*[a-z]\.[a-z]|{_WORD}{_BLANK}++dot{_BLANK})"
+    rf"|{_BLANK}++at{_BLANK}++(?={_WORD}(?:{_BLANK}++dot{_BLANK}|{_DOT}))){_WORD}(?:(?:{_BLANK}++dot{_BLANK}++|{_DOT}){_WORD})*+)"
+)
+#: One of several groups of digits; a longer run of digits is a number of its own.
+_GROUP = r"(?![^ \t-\r]*[0-9]{7})[(]?[0-9][0-9()./-]*+(?![^ \t-\r.,;:!?\]}>\x22\x27])"
 _BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 FORMS = {
     "email": rf"(?:\G|(?<!{_NAME})){_NAME}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "ip": r"(?:\G|(?<![0-9]))[0-9]++(?:\.[0-9]++){3}",
     "card": r"[0-9](?:[ -]?[0-9])++",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
-    "word": r"(?<![^ \t-\r])[^ \t-\r0-9]*+[0-9][^ \t-\r]*+",
+    "word": rf"(?<![^ \t-\r])(?:[\[{{(<\x22\x27]*+{_SPELLED}|[\[{{<\x22\x27]*+[+]?{_GROUP}(?:[ \t]++(?:[-/][ \t]++)?+(?=[(]?[0-9]{{2}}){_GROUP}){{1,8}}+"
+    r"|[^ \t-\r0-9@]*+[0-9@][^ \t-\r]*+)",
 }
 _DIGITS = "regexp_replace(value, '[^0-9]', '')"
 _CHECKSUM = (
@@ -38,9 +50,9 @@ VALID = (
     f"when 2 then length(digits) between 14 and 19 and if(length(digits) between 14 and 19, {_CHECKSUM}, false) "
     "when 3 then length(digits) between 10 and 15 else false end"
 )
-#: Other words count as identifiers from this many digits on, which leaves out years, versions and amounts.
-LEAST_DIGITS = 7
 MARKS = """.,;:!?()[]{}<>"'"""
+#: The last word of a text, without marks that open what follows it.
+_LAST_WORD = r"""(?<![^ \t-\r])([^ \t-\r]*[^ \t-\r.,;:!?()\[\]{}<>"\x27][^ \t-\r]*)[ \t-\r(\[{<"\x27]*$"""
 
 
 def _occurrences(texts: DataFrame) -> DataFrame:
@@ -49,33 +61,44 @@ def _occurrences(texts: DataFrame) -> DataFrame:
     for number, form in enumerate(FORMS.values()):
         found.append(
             f"filter(zip_with(split(text, r'{form}', -1), regexp_extract_all(text, r'{form}', 0), (gap, value) -> "
-            f"if(value is null, null, named_struct('kind', {number}, 'gap', length(gap), 'value', value, "
-            r"'before', regexp_extract(right(gap, 80), '([^ \\t-\\r]+)[ \\t-\\r]*$', 1)))), m -> m is not null)"
+            f"if(value is null, null, named_struct('kind', {number}, 'gap', length(gap), 'value', value, 'tail', right(gap, 80)))), m -> m is not null)"
         )
-    matches = texts.where("text rlike '[0-9@]'").selectExpr("row", f"array({', '.join(found)}) as kinds")
+    matches = texts.where("text rlike '(?i)[0-9@]|dot'").selectExpr("row", f"array({', '.join(found)}) as kinds")
     matches = materialize(matches, "matches")
     rows = matches.selectExpr("row", "explode(kinds) as found").selectExpr("row", "posexplode(found) as (i, m)")
-    ends = F.sum(F.expr("m.gap + length(m.value)")).over(Window.partitionBy("row", "m.kind").orderBy("i"))
-    placed = rows.withColumn("end", ends).selectExpr("row", "m.kind", "m.before", "m.value as word", "int(end) as word_end")
+    in_order = Window.partitionBy("row", "m.kind").orderBy("i")
+    placed = rows.withColumns(
+        {
+            "end": F.sum(F.expr("m.gap + length(m.value)")).over(in_order),
+            # The word before may be, or be joined to, earlier matches.
+            "earlier": F.collect_list(F.expr("concat(m.tail, right(m.value, 80))")).over(in_order.rowsBetween(-8, -1)),
+        }
+    ).selectExpr(
+        "row", "m.kind", "m.value as word", "int(end) as word_end",
+        f"regexp_extract(right(concat(array_join(earlier, ''), m.tail), 80), r'{_LAST_WORD}', 1) as before",
+    )
     marks = MARKS.replace("'", "\\'")
-    return placed.selectExpr(
+    # A bracket around the first digits only, as in "(555) 010-0199", is part of the number.
+    trimmed = placed.selectExpr("*", f"rtrim('{marks}', word) as cut").selectExpr(
         "row", "kind", "before",
-        f"if(kind < 4, word, btrim(word, '{marks}')) as value",
-        f"if(kind < 4, word_end, word_end - length(word) + length(rtrim('{marks}', word))) as end",
-    ).selectExpr("row", "kind", "end - length(value) as start", "end", "value", f"{_DIGITS} as digits", "lower(before) as before")
+        f"if(kind < 4, word, if(cut rlike r'^[(][0-9]+[)].*[0-9]', cut, ltrim('{marks}', cut))) as value",
+        "if(kind < 4, word_end, word_end - length(word) + length(cut)) as end",
+    )
+    return trimmed.selectExpr("row", "kind", "end - length(value) as start", "end", "value", f"{_DIGITS} as digits", "lower(before) as before")
 
 
 def score_patterns(edges: DataFrame, rounds: int = 3) -> DataFrame:
-    """``(pattern, confidence, seeds, kind)`` from ``(pattern, instance, kind)``; ``kind`` is null for unknown instances.
+    """``(pattern, confidence, seeds, kind)`` from ``(pattern, before, instance, kind)``; ``kind`` is null for unknown instances.
 
     A pattern's confidence is the mean score of its instances, with one unknown
-    instance added; an unknown instance scores 1 minus the chance that all its
-    patterns err.  Seeds keep score 1.
+    instance added.  An unknown instance scores the mean, over all words it was
+    seen after, of the best confidence there: a plain number that follows many
+    words lends little.  Seeds keep score 1.
     """
     base = edges.groupBy("pattern").agg(
         F.count("*").alias("n"), F.count("kind").alias("seeds"), F.mode("kind", True).alias("kind")
     )
-    unknown = edges.where("kind is null").select("pattern", "instance")
+    unknown = edges.where("kind is null").select("pattern", "before", "instance")
     score = None
     for _ in range(rounds):
         lent = base.select("pattern", F.lit(0.0).alias("lent")) if score is None else (
@@ -85,8 +108,8 @@ def score_patterns(edges: DataFrame, rounds: int = 3) -> DataFrame:
             "pattern", "(seeds + coalesce(lent, 0)) / (n + 1) as confidence", "seeds", "kind"
         )
         patterns = materialize(patterns, "patterns")
-        trusted = patterns.where("seeds > 0")
-        score = unknown.join(trusted, "pattern").groupBy("instance").agg(F.expr("1 - exp(sum(ln(1 - confidence)))").alias("score"))
+        best = unknown.join(patterns, "pattern").groupBy("instance", "before").agg(F.expr("max(if(seeds > 0, confidence, 0))").alias("best"))
+        score = best.groupBy("instance").agg(F.avg("best").alias("score"))
     return patterns
 
 
@@ -101,7 +124,7 @@ def private_spans(
     treated like any other row.
     """
     texts = docs.selectExpr(f"`{id_col}` as id", f"`{text_col}` as text").withColumn("row", F.monotonically_increasing_id())
-    all_found = _occurrences(texts).selectExpr("*", f"{VALID} as valid").where(f"valid or kind = 4 and length(digits) >= {LEAST_DIGITS}")
+    all_found = _occurrences(texts).selectExpr("*", f"{VALID} as valid").where("valid or kind = 4 and value rlike '[^@]'")
     found = materialize(all_found, "spans")
 
     in_text = Window.partitionBy("row").orderBy("start", "kind")
@@ -113,10 +136,10 @@ def private_spans(
     ).where("valid or coalesce(busy, 0) <= start and coalesce(next, end) >= end")
     shape = "regexp_replace(regexp_replace(value, '[0-9]', '9'), '[A-Za-z]+', 'a')"
     contexts = clear.where("before <> ''").selectExpr(
-        "row", "start", "end", "value as instance", "if(valid, kind, null) as kind", f"explode(array(before, concat(before, ' ', {shape}))) as pattern"
+        "row", "start", "end", "value as instance", "if(valid, kind, null) as kind", f"before", f"explode(array(before, concat(before, ' ', {shape}))) as pattern"
     )
     contexts = materialize(contexts, "contexts")
-    patterns = score_patterns(contexts.select("pattern", "instance", "kind").distinct())
+    patterns = score_patterns(contexts.select("pattern", "before", "instance", "kind").distinct())
     sure = checked_broadcast(patterns.where(f"confidence >= {confidence} and seeds >= {least_seeds}").selectExpr("pattern", "confidence", "kind as as_kind"))
     learned = contexts.where("kind is null").join(sure, "pattern").groupBy("row", "start", "end").agg(F.max(F.struct("confidence", "as_kind")).alias("best"))
 

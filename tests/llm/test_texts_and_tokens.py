@@ -93,6 +93,25 @@ def test_learned_contexts_find_other_identifiers(spark):
     assert masked[3] == "word reach me at [EMAIL] or later" and masked[31] == "in 5550100 cases" and masked[32] is None
 
 
+def test_identifiers_of_any_form_after_known_contexts(spark):
+    # All addresses and numbers are made up for the test.
+    rows = [(i, f"word reach me at user{i}@mail.example or later") for i in range(20)]
+    forms = ["(555) 010-0199", "555 010 0199", "jane@intranet", "jane at mail dot example", "jane[at]mail[dot]example", "010-0199", "Ab-12"]
+    rows += [(100 + i, f"1 word, reach me at {form}, or later") for i, form in enumerate(forms)]
+    rows += [(200, "reach 10.0.0.1 at 555 010 0199"), (201, "chapter 5 and 12 in 2019, look at that dot")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: [r.text[s.start : s.end] for s in r.learned] for r in private_spans(docs).join(docs, "doc_id").collect()}
+    assert [got[100 + i] for i in range(len(forms))] == [[form] for form in forms]
+    assert got[200] == ["555 010 0199"] and not got[201]
+
+
+def test_word_before_may_be_a_match_itself(spark):
+    # All addresses and numbers are made up for the test.
+    rows = [(i, f"on line2 user{i}@mail.example") for i in range(20)] + [(30, "on line2 5550100123"), (31, "on line3 5550100123")]
+    got = {r.doc_id: r.learned for r in private_spans(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [(s.start, s.end) for s in got[30]] == [(9, 19)] and not got[31]
+
+
 def test_rules_reject_junk_only(spark):
     prose = "The quick fox number {0} met another animal near river {0}, and both of them went home before it rained."
     rows = [(i, prose.format(i)) for i in range(60)] + [(100, "### ||| $$$ a%% b&& " * 9), (101, "same words here again now " * 8), (102, None)]
