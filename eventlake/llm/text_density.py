@@ -9,7 +9,9 @@ have dense parts too, belong to the article as well.  If the core lies in an
 ``article`` or ``main`` element, that whole element is taken.
 
 Elements that say they are something else (menus, sidebars, adverts, notices,
-forms, comments and so on) are left out before densities are computed.
+forms, comments and so on) are left out before densities are computed.  Layout
+wrappers often carry such names too, so whatever lies around the page's largest
+article, or holds most of the text, stays.
 """
 
 from __future__ import annotations
@@ -39,40 +41,84 @@ NAMES = frozenset(
     " sharing social related recommended widget pagination".split()
 )
 ROLES = frozenset("navigation banner contentinfo complementary search form dialog alert menu".split())
-ATTRIBUTE = re.compile(r"""\b(class|id|role|hidden)\b(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""", re.I)
+#: Comments may well hold most of a page's text.
+COMMENTS = frozenset("comment comments disqus replies".split())
+#: Class names such as "has-sidebar" speak of a neighbour or a part.
+OF_OTHERS = re.compile(r"\b(?:(?:has|with|no|without)[_-]\S+|comments?[_-](?:open|closed|on|off|enabled|disabled)\b)")
+ATTRIBUTE = re.compile(r"""([^\s"'=<>/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""", re.I)
 #: Elements that a new one of the same group ends, if nothing of the stop list lies between.
 ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th"), "option": ("option",)}
 STOPS = frozenset("article aside body div dl main ol section table ul".split())
 
 
 class Element:
-    __slots__ = ("tag", "parent", "left_out", "chars", "tags", "link_chars", "link_tags", "density", "sum")
+    __slots__ = ("tag", "parent", "mark", "left_out", "chars", "tags", "link_chars", "link_tags", "density", "sum")
 
-    def __init__(self, tag: str, parent: Element | None, left_out: bool):
-        self.tag, self.parent, self.left_out = tag, parent, left_out
+    def __init__(self, tag: str, parent: Element | None, mark: int):
+        self.tag, self.parent, self.mark, self.left_out = tag, parent, mark, False
         self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = self.sum = 0.0
 
 
-def _is_other(tag: str, attributes: str, parent: Element) -> bool:
-    if parent.left_out or tag in LEFT_OUT:
-        return True
+#: Marks of elements that say they are something else: by a name that wrappers carry too, or for certain.
+NAMED, CERTAIN = 1, 2
+
+
+def _mark(tag: str, attributes: str, parent: Element) -> int:
+    if tag in LEFT_OUT:
+        return NAMED if tag in ("head", "form") else CERTAIN  # a form may span the page, and a head may lack its end
     if tag == "header":
         while parent and parent.tag not in ("article", "main"):
             parent = parent.parent
-        return parent is None
-    if not attributes.strip() or tag in ("html", "body", "main", "article"):
-        return False
-    for name, *values in ATTRIBUTE.findall(attributes):
-        words = set(re.split(r"[\s_-]+", "".join(values).lower()))
-        if name.lower() == "hidden" or words & (ROLES if name.lower() == "role" else NAMES):
-            return True
-    return False
+        return 0 if parent else CERTAIN
+    mark = 0
+    if attributes.strip() and tag not in ("html", "body", "main", "article"):
+        for name, *values in ATTRIBUTE.findall(attributes):
+            name, value = name.lower(), "".join(values).lower()
+            if name == "hidden":
+                return CERTAIN
+            if name in ("class", "id", "role"):
+                words = set(re.split(r"[\s_-]+", OF_OTHERS.sub("", value)))
+                if words & COMMENTS and name != "role":
+                    return CERTAIN
+                if words & (ROLES if name == "role" else NAMES):
+                    mark = NAMED
+    return mark
+
+
+def _leave_out(elements: list[Element], pieces: list[tuple[int, Element, str]]) -> None:
+    """Leave marked elements out, except those around the largest article and those that hold most of the text."""
+    if not any(x.mark for x in elements):
+        return
+    sizes = dict.fromkeys(elements, 0)
+    for _, element, text in pieces:
+        sizes[element] += len(text.strip())
+    for x in reversed(elements):
+        if x.tag == "a":
+            sizes[x] = 0
+        if x.parent and x.mark != CERTAIN:
+            sizes[x.parent] += sizes[x]
+    certain = {None: False}
+    for x in elements:
+        certain[x] = certain[x.parent] or x.mark == CERTAIN
+    articles = [x for x in elements if x.tag in ("article", "main") and sizes[x]]
+    scope = max(articles, key=lambda x: (not certain[x], sizes[x]), default=elements[0])
+    if certain[scope] and sizes[scope] <= sizes[elements[0]]:
+        scope = elements[0]
+    around = scope
+    while around := around.parent:
+        around.mark = 0
+    inside = {None: False}
+    for x in elements:
+        inside[x] = x is scope or inside[x.parent]
+        if x.mark == NAMED and inside[x] and 2 * sizes[x] > sizes[scope]:
+            x.mark = 0
+        x.left_out = x.mark > 0 or x.parent is not None and x.parent.left_out
 
 
 def parse(page: str) -> tuple[list[Element], list[tuple[int, Element, str]]]:
     """The elements in page order, and the pieces of text as ``(block, element, text)``."""
-    root = now = Element("body", None, False)
+    root = now = Element("body", None, 0)
     elements, pieces, block, start = [root], [], 0, 0
 
     def close(tags: tuple[str, ...], stops: frozenset) -> None:
@@ -84,7 +130,7 @@ def parse(page: str) -> tuple[list[Element], list[tuple[int, Element, str]]]:
             now = at.parent
 
     for token in TOKEN.finditer(page):
-        if token.start() > start and not now.left_out:
+        if token.start() > start:
             pieces.append((block, now, html.unescape(page[start : token.start()])))
         start = token.end()
         if not (tag := token[3]):
@@ -100,11 +146,12 @@ def parse(page: str) -> tuple[list[Element], list[tuple[int, Element, str]]]:
                 close(("p",), STOPS)
             if tag in ENDS:
                 close(ENDS[tag], STOPS)
-            now = Element(tag, now, _is_other(tag, token[4], now))
+            now = Element(tag, now, _mark(tag, token[4], now))
             elements.append(now)
-    if start < len(page) and not now.left_out:
+    if start < len(page):
         pieces.append((block, now, html.unescape(page[start:])))
-    return elements, pieces
+    _leave_out(elements, pieces)
+    return elements, [piece for piece in pieces if not piece[1].left_out]
 
 
 def weigh(elements: list[Element], pieces: list[tuple[int, Element, str]]) -> None:

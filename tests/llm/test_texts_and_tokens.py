@@ -49,6 +49,22 @@ def test_article_without_its_surroundings():
     assert [main_text(p) for p in (None, "", "<p></p>", "just text")] == ["", "", "", "just text"]
 
 
+def test_layout_wrappers_keep_the_article():
+    text = "A paragraph of the article that is long enough to count."
+    article = f"<article><p>{text}</p><p>{text}</p></article>"
+    rest = "<div class=sidebar><p>Other news</p></div><div id=comments><p>" + "Nice! " * 99 + "</p></div>"
+    for start, end in [
+        ('<div class="content has-sidebar">', "</div>"),
+        ('<div class="page with-header"><div class="layout sidebar">', "</div></div>"),
+        ('<div aria-hidden="false" data-id="menu">', "</div>"),
+        ("<form id=page>", "</form>"),
+    ]:
+        for body in (article, f"<p>{text}</p><p>{text}</p>"):
+            assert main_text(f"{start}{body}{end}{rest}") == f"{text}\n{text}", (start, body)
+    assert main_text(f"<div hidden><p>{text}</p></div><p>Shown</p>") == "Shown"
+    assert main_text(f"<main><div class='main sidebar-left'><p>{text}</p></div>{rest}</main>") == text
+
+
 def test_verdicts_follow_aliases(spark):
     link = '<link rel="canonical" href="{}">'
     pages = [
