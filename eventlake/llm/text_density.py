@@ -5,8 +5,9 @@ more of them are link text.  An element whose parts are dense one by one (an
 article's paragraphs) has a high sum of child densities; the element with the
 highest sum is the core of the article.  The lowest density on its path up to
 the body is the page's own threshold: neighbours of that path that reach it, and
-have dense parts too, belong to the article as well.  If the core lies in an
-``article`` or ``main`` element, that whole element is taken.
+have dense parts too or are plain blocks of text, belong to the article as well,
+and so does its heading.  If the core lies in an ``article`` or ``main`` element,
+that whole element is taken.
 
 Elements that say they are something else (menus, sidebars, adverts, notices,
 forms, comments and so on) are left out before densities are computed.  Layout
@@ -48,6 +49,7 @@ OF_OTHERS = re.compile(r"\b(?:(?:has|with|no|without)[_-]\S+|comments?[_-](?:ope
 ATTRIBUTE = re.compile(r"""([^\s"'=<>/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""", re.I)
 #: Elements that a new one of the same group ends, if nothing of the stop list lies between.
 ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th"), "option": ("option",)}
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 STOPS = frozenset("article aside body div dl main ol section table ul".split())
 
 
@@ -178,18 +180,39 @@ def weigh(elements: list[Element], pieces: list[tuple[int, Element, str]]) -> No
             x.parent.sum += x.density
 
 
+def _headings(kept: list[Element], path: list[Element]) -> list[Element]:
+    """The article's heading and what is under it, if they stand before the core: beside the path to it, or else the last one."""
+    core = path[0]
+    inside = {core}
+    for x in kept[kept.index(core) + 1 :]:
+        if x.parent in inside:
+            inside.add(x)
+    if any(x.tag == "h1" for x in inside):
+        return []
+    before = [x for x in kept[: kept.index(core)] if x.tag in HEADINGS and x.chars]
+    for parent in path[1:]:
+        if beside := [x for x in before if x.parent is parent]:
+            top = min(x.tag for x in beside)
+            return beside[max(i for i, x in enumerate(beside) if x.tag == top) :]
+    return before[-1:]
+
+
 def main_text(page: str | None) -> str:
     """The article's blocks, one a line; an empty string if the page has no text."""
     elements, pieces = parse(page or "")
     weigh(elements, pieces)
-    core = max((x for x in elements if not x.left_out), key=lambda x: x.sum)
+    kept = [x for x in elements if not x.left_out]
+    core = max(kept, key=lambda x: x.sum)
     path = [core]
     while path[-1].parent:
         path.append(path[-1].parent)
     threshold = min(x.density for x in path)
     chosen = {next((x for x in path if x.tag in ("article", "main")), core)}
     if core in chosen:
-        chosen |= {x for x in elements if not x.left_out and x.parent in path[1:] and x.density >= threshold and x.sum >= threshold > 0}
+        with_blocks = {x.parent for x in kept if x.tag not in INLINE}
+        dense = lambda x: min(x.density, x.sum if x in with_blocks else x.density) >= threshold > 0
+        chosen |= {x for x in kept if x.parent in path[1:] and dense(x)}
+        chosen.update(_headings(kept, path))
     inside = {None: False}
     for x in elements:  # parents come first
         inside[x] = x in chosen or inside[x.parent]

@@ -65,6 +65,17 @@ def test_layout_wrappers_keep_the_article():
     assert main_text(f"<main><div class='main sidebar-left'><p>{text}</p></div>{rest}</main>") == text
 
 
+def test_article_without_an_article_element():
+    lead, part = "Lead words. " * 75, "Some words. " * 33
+    blocks = "".join(f"<p>{part}</p>" for _ in range(8))
+    links = "<div>" + "".join(f"<a href=/{i}>Link {i}</a>" for i in range(9)) + "</div>"
+    want = ["Title", lead.strip()] + [part.strip()] * 8
+    for first in (lead, lead.replace("Lead", "<b>Lead</b>", 1)):
+        page = f"<body>{links}<h1>Title</h1><p>{first}</p><div>{blocks}</div><p>Legal</p></body>"
+        assert main_text(page).split("\n") == want
+    assert main_text(f"<div><h1>Title</h1></div><div>{blocks}</div>{links}").split("\n") == ["Title"] + want[2:]
+
+
 def test_verdicts_follow_aliases(spark):
     link = '<link rel="canonical" href="{}">'
     pages = [
