@@ -3,6 +3,7 @@
 import random
 import re
 
+from corpus_pipeline import drop_leaks, keep_good, keep_one_copy
 from eventlake.llm.containment_search import contained_items
 from eventlake.llm.jaccard_join import jaccard_components
 from eventlake.operators.components import connected_components
@@ -109,3 +110,23 @@ def test_items_inside_long_texts(spark):
     }
     assert {(r.doc_id, r.item_id): r.shared for r in got.collect()} == want
     assert got.count() == len(want) > 15
+
+
+def test_stages_on_repeated_and_missing_ids(spark, tmp_path):
+    draw = random.Random(4)
+    text = lambda: "The " + " ".join("".join(draw.choices("aeinrst", k=5)) for _ in range(40)) + " and that was it."
+    good, other, copied, leaked = text(), text(), text(), text()
+    junk = "same words here again now " * 8
+    schema = "doc_id long, text string, lang string"
+    rows = lambda df: sorted(((r.doc_id, r.text) for r in df.collect()), key=str)
+
+    docs = [(i, text(), "en") for i in range(10, 60)] + [(1, good, "en"), (1, junk, "en"), (None, junk, "en"), (None, other, "en")]
+    assert rows(keep_good(spark, spark.createDataFrame(docs, schema), "")) == sorted(((i, t) for i, t, _ in docs if t != junk), key=str)
+
+    docs = [(1, good, "en"), (1, good, "de"), (1, other, "en"), (None, copied, "en"), (7, copied, "en"), (5, copied, "en"), (5, copied, "en"), (None, None, "en")]
+    got = keep_one_copy(spark, spark.createDataFrame(docs, schema), "")
+    assert rows(got) == sorted([(1, good), (1, other), (5, copied), (None, None)], key=str) and got.columns == ["doc_id", "text", "lang"]
+
+    spark.createDataFrame([(1, leaked)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = [(1, good, "en"), (1, leaked, "en"), (None, leaked, "en"), (None, other, "en")]
+    assert rows(drop_leaks(spark, spark.createDataFrame(docs, schema), str(tmp_path))) == sorted([(1, good), (None, other)], key=str)
