@@ -38,11 +38,12 @@ def payload_digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
-def record(page_id: int, url: str | None, payload: bytes, refers_to: int | None, date: str) -> bytes:
+def record(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None, date: str) -> bytes:
     """One WARC record; a revisit has the HTTP header, with the payload's length, but no payload."""
     http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n" % len(payload)
     kind = "response" if refers_to is None else "revisit"
-    lines = ["WARC/1.1", f"WARC-Type: {kind}", f"WARC-Record-ID: <urn:page:{page_id}>", f"WARC-Date: {date}"]
+    name = f"urn:uuid:{uuid.uuid4()}" if page_id is None else f"urn:page:{page_id}"
+    lines = ["WARC/1.1", f"WARC-Type: {kind}", f"WARC-Record-ID: <{name}>", f"WARC-Date: {date}"]
     if url:
         lines.append("WARC-Target-URI: " + re.sub(r"[\x00-\x20]", lambda m: f"%{ord(m[0]):02X}", url))
     lines.append(f"WARC-Payload-Digest: sha1:{payload_digest(payload)}")
@@ -91,11 +92,13 @@ def write_archives(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:
         def records() -> Iterator[bytes]:
             for batch in batches:
                 for row in batch.itertuples(index=False):
-                    refers_to = None if pd.isna(row.refers_to) else int(row.refers_to)
-                    yield record(row.page_id, row.url, row.payload, refers_to, date)
+                    page_id, refers_to = (None if pd.isna(x) else int(x) for x in (row.page_id, row.refers_to))
+                    yield record(page_id, row.url, row.payload, refers_to, date)
 
         yield pd.DataFrame([_write(folder, records())], columns=["name", "records"])
 
+    # As text, since pandas would turn numbers with gaps into inexact ones.
+    pages = pages.selectExpr("string(page_id) as page_id", "url", "payload", "string(refers_to) as refers_to")
     return materialize(pages.mapInPandas(write, "name string, records long").where("records > 0"), "archives")
 
 
@@ -115,13 +118,13 @@ def read_records(store: fs.FileSystem, path: str) -> Iterator[bytes]:
                 data, frame, parts = frame.unused_data, opener.decompressobj(), []
 
 
-def parse_record(item: bytes) -> tuple[int, str | None, int, str, str, int | None, bytes | None]:
-    """``(page_id, url, payload_bytes, payload_digest, record_type, refers_to, payload)``; revisits have no payload."""
+def parse_record(item: bytes) -> tuple[int | None, str | None, int, str, str, int | None, bytes | None]:
+    """``(page_id, url, payload_bytes, payload_digest, record_type, refers_to, payload)``; revisits have no payload, pages without an id no ``page_id``."""
     head, _, block = item.partition(b"\r\n\r\n")
     fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
     http, _, rest = block[: int(fields["Content-Length"])].partition(b"\r\n\r\n")
     length = int(re.search(rb"Content-Length: (\d+)", http)[1])
-    number = lambda name: int(fields[name].strip("<>").rpartition(":")[2]) if name in fields else None
+    number = lambda name: int(found[1]) if (found := re.fullmatch(r"<urn:page:(-?\d+)>", fields.get(name, ""))) else None
     digest, payload = fields["WARC-Payload-Digest"].removeprefix("sha1:"), None
     if fields["WARC-Type"] == "response":
         payload = rest
@@ -133,6 +136,7 @@ def parse_record(item: bytes) -> tuple[int, str | None, int, str, str, int | Non
 def read_archives(archives: DataFrame, folder: str, payloads: bool = True) -> DataFrame:
     """The records of the listed archives, each checked against its digest; without ``payloads`` only their headers."""
     columns = ["page_id", "url", "payload_bytes", "payload_digest", "record_type", "refers_to", "payload"]
+    numbers = {"page_id": "Int64", "refers_to": "Int64"}
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         store, base = fs.FileSystem.from_uri(folder)
@@ -144,9 +148,9 @@ def read_archives(archives: DataFrame, folder: str, payloads: bool = True) -> Da
                     rows.append(found if payloads else (*found[:-1], None))
                     size += len(item)
                     if size >= SAMPLE_BYTES:
-                        yield pd.DataFrame(rows, columns=columns).astype({"refers_to": "Int64"})
+                        yield pd.DataFrame(rows, columns=columns, dtype="object").astype(numbers)
                         rows, size = [], 0
-                yield pd.DataFrame(rows, columns=columns).astype({"refers_to": "Int64"})
+                yield pd.DataFrame(rows, columns=columns, dtype="object").astype(numbers)
 
     schema = "page_id long, url string, payload_bytes long, payload_digest string, record_type string, refers_to long, payload binary"
     return archives.select("name").repartition(max(1, archives.count())).mapInPandas(read, schema)
@@ -159,15 +163,15 @@ def archive_pages(
 
     Among equal payloads of at least ``least_bytes`` bytes the page with the
     largest id is stored, the others revisit it.  Null html is an empty payload.
-    Rows with a null id cannot be named in an archive and are left out; rows that
-    repeat an id are each written.
+    Rows that repeat an id are each written, with different html as records of
+    their own.  Rows with a null id get a random record name; other pages cannot
+    refer to them, so each is written whole unless a page with an id has the same.
     """
     folder = folder or fresh_dir(pages.sparkSession, "warc")
-    rows = pages.where(F.col(id_col).isNotNull()).selectExpr(
-        f"`{id_col}` as page_id", f"`{url_col}` as url", f"encode(coalesce(`{html_col}`, ''), 'UTF-8') as payload"
-    )
-    keys = materialize(rows.selectExpr("page_id", "unhex(sha1(payload)) as digest", "length(payload) as size"), "digests")
+    rows = pages.selectExpr(f"`{id_col}` as page_id", f"`{url_col}` as url", f"encode(coalesce(`{html_col}`, ''), 'UTF-8') as payload")
+    rows = rows.withColumn("digest", F.expr("unhex(sha1(payload))"))
+    keys = materialize(rows.selectExpr("page_id", "digest", "length(payload) as size"), "digests")
     stored = keys.where(f"size >= {least_bytes}").groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("n"))
-    again = keys.join(stored.where("n > 1"), "digest").where(f"page_id < refers_to and size >= {least_bytes}")
-    again = again.select("page_id", "refers_to").distinct()
-    return read_archives(write_archives(rows.join(checked_broadcast(again), "page_id", "left"), folder), folder, payloads)
+    again = materialize(stored.where("n > 1 and refers_to is not null").select("digest", "refers_to"), "repeated")
+    marked = rows.join(checked_broadcast(again), "digest", "left").withColumn("refers_to", F.expr("if(page_id = refers_to, null, refers_to)"))
+    return read_archives(write_archives(marked, folder), folder, payloads)

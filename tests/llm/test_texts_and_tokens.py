@@ -109,6 +109,16 @@ def test_archives_round_trip(spark):
         assert i != last or bytes(got[i].payload) == data
 
 
+def test_archives_with_repeated_and_missing_ids(spark):
+    big = 2**60 + 1
+    rows = [(5, "u", "one"), (5, "u", "two"), (big, "v", "two"), (None, "w", "two"), (None, "x", "three"), (None, "y", "three")]
+    got = archive_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert sorted(((r.page_id, r.url, r.refers_to, r.payload and bytes(r.payload)) for r in got), key=str) == sorted(
+        [(5, "u", None, b"one"), (5, "u", big, None), (big, "v", None, b"two"), (None, "w", big, None), (None, "x", None, b"three"), (None, "y", None, b"three")],
+        key=str,
+    )
+
+
 def test_learned_contexts_find_other_identifiers(spark):
     # All addresses and numbers are made up for the test.
     rows = [(i, f"word reach me at user{i}@mail.example or later") for i in range(20)] + [(30, "word reach me at 5550100123 or later"), (31, "in 5550100 cases"), (32, None)]
