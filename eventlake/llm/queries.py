@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventlake.llm.byte_network import fit_quality, score_quality
 from eventlake.llm.byte_pairs import round_trip
+from eventlake.llm.collocations import collocations
 from eventlake.llm.containment_search import contained_items
 from eventlake.llm.jaccard_join import jaccard_components
+from eventlake.llm.lattice_hashing import similar_vectors
 from eventlake.llm.private_data import KINDS, as_text, private_spans
 from eventlake.llm.quality_votes import judge_quality
 from eventlake.llm.text_density import extract_text
@@ -95,3 +97,13 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def page_archive(spark: SparkSession, folder: str) -> DataFrame:
     """What the web archives of all pages hold, as read back from them."""
     return archive_pages(_table(spark, folder, "pages"), payloads=False).drop("url", "payload")
+
+
+def linked_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near copies each vector belongs to, within its label."""
+    return similar_vectors(_table(spark, folder, "embeddings"))
+
+
+def phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words belong together."""
+    return collocations(_table(spark, folder, "documents"))
