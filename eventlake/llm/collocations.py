@@ -7,19 +7,21 @@ often every first and last part of a phrase occurs.  A merge join of both stream
 brings the parts of each cut together.
 
 A phrase is at most as frequent as its parts.  So pairs are only counted where
-both words are frequent, and longer windows only where all neighbouring pairs
-are.  The tests use bit tables of a fixed size: they let all frequent ones
-through and some others too, which are counted exactly and then left out.
+both words are frequent, triples where both pairs are, and longer windows where
+all triples are.  These tests use bit tables of a fixed size: they let all
+frequent parts through and some others too; what those let in is counted
+exactly and then left out.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -47,33 +49,36 @@ def _number(words: pa.Array, word: bytes) -> int:
     return pc.index(words, pa.scalar(word, words.type)).as_py()
 
 
-def _hashes(lang: str, words: pa.Array) -> np.ndarray:
+def _hashes(lang: str, words: list[bytes]) -> np.ndarray:
     start = crc32(lang.encode() + b"\t")
-    return np.array([crc32(word, start) for word in words.to_pylist()], np.uint64)
+    return np.array([crc32(word, start) for word in words], np.uint64)
 
 
-def _place(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """The place of a word (with 0) or a pair in a bit table."""
-    return (first * np.uint64(0x9E3779B97F4A7C15) + second * np.uint64(0xC2B2AE3D27D4EB4F)) >> np.uint64(38)
+def _places(hashes: np.ndarray, size: int) -> np.ndarray:
+    """The places in a bit table of all windows of ``size`` words, given the hash of each word."""
+    last = max(len(hashes) - size + 1, 0)
+    mixed = np.zeros(last, np.uint64)
+    for k in range(size):
+        mixed = (mixed + hashes[k : k + last] + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
+    return mixed >> np.uint64(38)
 
 
 def _test(bits: np.ndarray, places: np.ndarray) -> np.ndarray:
     return (bits[places >> np.uint64(6)] >> (places & np.uint64(63)) & np.uint64(1)).astype(bool)
 
 
-#: Given the language, the word numbers and the words: which words may stand in one phrase with the next.
-Links = Callable[[str, np.ndarray, pa.Array], np.ndarray]
-
-
-def _windows(lang: str, texts: list[str], least: int, most: int, links: Links | None) -> pa.RecordBatch:
+def _windows(lang: str, texts: list[str], least: int, most: int, bits: np.ndarray | None) -> pa.RecordBatch:
     numbers, words = tokens(texts)
     inside = numbers != _number(words, END)
     length = inside.astype(np.int8)
-    if links is not None:
-        run = linked = links(lang, numbers, words) & inside[:-1] & inside[1:]
-        for more in range(1, most):
+    if bits is not None:
+        frequent = _test(bits, _places(_hashes(lang, words.to_pylist())[numbers], least - 1))
+        for k in range(least - 1):
+            frequent &= inside[k : k + len(frequent)]
+        run, length = frequent, length * (least - 1)
+        for more in range(1, most - least + 2):
+            run = run[:-1] & frequent[more:]
             length[: len(run)] += run
-            run = run[:-1] & linked[more:]
     starts = np.flatnonzero(length >= least)
     none, last = len(words), len(numbers) - 1
     columns = [np.where(length[starts] > k, numbers[np.minimum(starts + k, last)], none) for k in range(most)]
@@ -91,10 +96,12 @@ def _windows(lang: str, texts: list[str], least: int, most: int, links: Links |
     return pa.RecordBatch.from_arrays(columns, names=["lang", "phrase", "n"])
 
 
-def count_windows(docs: DataFrame, least: int, most: int, links: Links | None = None) -> DataFrame:
-    """``(lang, phrase, n)``: the longest window of linked words from each word on, if it has ``least`` to ``most`` words.
+def count_windows(docs: DataFrame, least: int, most: int, frequent: Broadcast | None = None) -> DataFrame:
+    """``(lang, phrase, n)``: the longest window of ``least`` to ``most`` words from each word on.
 
-    With ``most`` 1 these are the words; the phrase "" then has their total.
+    ``frequent`` is the bit table of the windows with one word less than ``least``; all
+    of those within a window must be in it.  Without it words are counted; the phrase
+    "" then has their total.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -103,51 +110,40 @@ def count_windows(docs: DataFrame, least: int, most: int, links: Links | None =
                 texts = batch.column(1).filter(pc.equal(batch.column(0), lang))
                 chunk = np.cumsum(pc.utf8_length(texts).to_numpy().astype(np.int64)) // CHUNK
                 for part in np.split(np.arange(len(texts)), np.flatnonzero(np.diff(chunk)) + 1):
-                    yield _windows(lang, texts.take(pa.array(part)).to_pylist(), least, most, links)
+                    yield _windows(lang, texts.take(pa.array(part)).to_pylist(), least, most, frequent and frequent.value)
 
     return docs.mapInArrow(run, COUNTS).groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
 
 
-def bit_table(phrases: DataFrame) -> np.ndarray:
-    """The bit table of words or pairs, 64 places in each number."""
+def bit_table(phrases: DataFrame) -> Broadcast:
+    """A table of all phrases, which have equally many words: 64 places in each number."""
 
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            starts = [crc32(lang.encode() + b"\t") for lang in batch.column(0).to_pylist()]
-            parts = [phrase.encode().split(b" ") for phrase in batch.column(1).to_pylist()]
-            first, second = (np.array([crc32(p[i], s) if i < len(p) else 0 for p, s in zip(parts, starts)], np.uint64) for i in (0, 1))
-            yield pa.RecordBatch.from_arrays([pa.array(_place(first, second).astype(np.int64))], names=["place"])
+            found = [
+                _places(_hashes(lang, phrase.encode().split(b" ")), phrase.count(" ") + 1)[0]
+                for lang, phrase in zip(*(column.to_pylist() for column in batch.columns))
+            ]
+            yield pa.RecordBatch.from_arrays([pa.array(np.array(found, np.int64))], names=["place"])
 
     rows = phrases.select("lang", "phrase").mapInArrow(places, "place long").groupBy(F.expr("place div 64").alias("at"))
     found = rows.agg(F.expr("bit_or(shiftleft(1L, int(place % 64)))").alias("bits")).toPandas()  # at most BITS / 64 numbers
     table = np.zeros(BITS // 64, np.int64)
     table[found["at"].to_numpy(np.int64)] = found["bits"]
-    return table.view(np.uint64)
+    return phrases.sparkSession.sparkContext.broadcast(table.view(np.uint64))
 
 
 def phrase_counts(docs: DataFrame, least: int) -> tuple[DataFrame, DataFrame]:
     """``(lang, phrase, n)`` of all words and phrases that occur ``least`` times, and ``(lang, total)`` of all words."""
-    share = docs.sparkSession.sparkContext.broadcast
     counted = materialize(count_windows(docs, 1, 1).where(f"n >= {least} or phrase = ''"), "words")
     words = counted.where("phrase <> ''")
-    word_bits = share(bit_table(words))
-
-    def frequent_words(lang: str, numbers: np.ndarray, words: pa.Array) -> np.ndarray:
-        hashes = _hashes(lang, words)
-        found = _test(word_bits.value, _place(hashes, np.zeros_like(hashes)))[numbers]
-        return found[:-1] & found[1:]
-
-    pairs = materialize(count_windows(docs, 2, 2, frequent_words).where(f"n >= {least}"), "pairs")
-    pair_bits = share(bit_table(pairs))
-
-    def frequent_pairs(lang: str, numbers: np.ndarray, words: pa.Array) -> np.ndarray:
-        hashes = _hashes(lang, words)[numbers]
-        return _test(pair_bits.value, _place(hashes[:-1], hashes[1:]))
-
-    windows = count_windows(docs, 3, MOST_WORDS, frequent_pairs)
-    beginnings = "transform(sequence(3, size(split(phrase, ' '))), k -> substring_index(phrase, ' ', k))"
+    pairs = materialize(count_windows(docs, 2, 2, bit_table(words)).where(f"n >= {least}"), "pairs")
+    triples = materialize(count_windows(docs, 3, 3, bit_table(pairs)).where(f"n >= {least}"), "triples")
+    windows = count_windows(docs, 4, MOST_WORDS, bit_table(triples))
+    beginnings = "transform(sequence(4, size(split(phrase, ' '))), k -> substring_index(phrase, ' ', k))"
     longer = windows.selectExpr("lang", f"explode({beginnings}) as phrase", "n").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
-    return words.union(pairs).union(longer.where(f"n >= {least}")), counted.where("phrase = ''").selectExpr("lang", "n as total")
+    phrases = words.union(pairs).union(triples).union(longer.where(f"n >= {least}"))
+    return phrases, counted.where("phrase = ''").selectExpr("lang", "n as total")
 
 
 def _with_parts(counts: DataFrame, words: str, name: str) -> DataFrame:

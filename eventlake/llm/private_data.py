@@ -37,7 +37,7 @@ FORMS = {
     "ip": r"(?:\G|(?<![0-9]))[0-9]++(?:\.[0-9]++){3}",
     "card": r"[0-9](?:[ -]?[0-9])++",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
-    "word": rf"(?<![^ \t-\r])(?:[\[{{(<\x22\x27]*+{_SPELLED}|[\[{{<\x22\x27]*+[+]?{_GROUP}(?:[ \t]++(?:[-/][ \t]++)?+(?=[(]?[0-9]{{2}}){_GROUP}){{1,8}}+"
+    "word": rf"(?<![^ \t-\r])(?:[\[{{(<\x22\x27]*+{_SPELLED}|[\[{{<\x22\x27]*+[+]?{_GROUP}(?:[ \t]++(?:[-/][ \t]++)?+(?=[(]?[0-9]{{2}}){_GROUP})++"
     r"|[^ \t-\r0-9@]*+[0-9@][^ \t-\r]*+)",
 }
 _DIGITS = "regexp_replace(value, '[^0-9]', '')"
@@ -51,31 +51,36 @@ VALID = (
     "when 3 then length(digits) between 10 and 15 else false end"
 )
 MARKS = """.,;:!?()[]{}<>"'"""
-#: The last word of a text, without marks that open what follows it.
-_LAST_WORD = r"""(?<![^ \t-\r])([^ \t-\r]*[^ \t-\r.,;:!?()\[\]{}<>"\x27][^ \t-\r]*)[ \t-\r(\[{<"\x27]*$"""
+_BLANKS = r" \t\n\u000B\f\r"
+
+
+def _last_word(text: str) -> str:
+    """SQL for the last word of a text, without marks around it."""
+    marks = MARKS.replace("'", "\\'")
+    ending = f"rtrim('{_BLANKS}{marks}', {text})"
+    return f"ltrim('{marks}', substring_index(translate({ending}, '{_BLANKS}', '      '), ' ', -1))"
 
 
 def _occurrences(texts: DataFrame) -> DataFrame:
-    """``(row, kind, start, end, value, digits, before)`` of all matches of the forms, valid or not."""
+    """``(row, kind, start, end, value, digits, before)`` of all matches of the forms, valid or not.
+
+    ``before`` is the word before a match, which may be an earlier match of its form.
+    """
     found = []
     for number, form in enumerate(FORMS.values()):
         found.append(
             f"filter(zip_with(split(text, r'{form}', -1), regexp_extract_all(text, r'{form}', 0), (gap, value) -> "
-            f"if(value is null, null, named_struct('kind', {number}, 'gap', length(gap), 'value', value, 'tail', right(gap, 80)))), m -> m is not null)"
+            f"if(value is null, null, named_struct('kind', {number}, 'gap', length(gap), 'value', value, 'word', {_last_word('gap')}))), m -> m is not null)"
         )
     matches = texts.where("text rlike '(?i)[0-9@]|dot'").selectExpr("row", f"array({', '.join(found)}) as kinds")
-    matches = materialize(matches, "matches")
+    # Equal rows have equal matches; one of them is enough.
+    matches = materialize(matches, "matches").dropDuplicates(["row"])
     rows = matches.selectExpr("row", "explode(kinds) as found").selectExpr("row", "posexplode(found) as (i, m)")
     in_order = Window.partitionBy("row", "m.kind").orderBy("i")
     placed = rows.withColumns(
-        {
-            "end": F.sum(F.expr("m.gap + length(m.value)")).over(in_order),
-            # The word before may be, or be joined to, earlier matches.
-            "earlier": F.collect_list(F.expr("concat(m.tail, right(m.value, 80))")).over(in_order.rowsBetween(-8, -1)),
-        }
+        {"end": F.sum(F.expr("m.gap + length(m.value)")).over(in_order), "earlier": F.lag("m.value").over(in_order)}
     ).selectExpr(
-        "row", "m.kind", "m.value as word", "int(end) as word_end",
-        f"regexp_extract(right(concat(array_join(earlier, ''), m.tail), 80), r'{_LAST_WORD}', 1) as before",
+        "row", "m.kind", "m.value as word", "int(end) as word_end", f"if(m.word <> '', m.word, coalesce({_last_word('earlier')}, '')) as before"
     )
     marks = MARKS.replace("'", "\\'")
     # A bracket around the first digits only, as in "(555) 010-0199", is part of the number.
@@ -123,15 +128,18 @@ def private_spans(
     none.  Null and empty texts have no spans.  Repeated rows and null ids are
     treated like any other row.
     """
-    texts = docs.selectExpr(f"`{id_col}` as id", f"`{text_col}` as text").withColumn("row", F.monotonically_increasing_id())
+    # Rows are named by what they hold: numbers given to them would change if the input were split otherwise when it is read again.
+    name = "struct(xxhash64(id, text) as h1, xxhash64('second', id, text) as h2)"
+    texts = docs.selectExpr(f"`{id_col}` as id", f"`{text_col}` as text").withColumn("row", F.expr(name))
     all_found = _occurrences(texts).selectExpr("*", f"{VALID} as valid").where("valid or kind = 4 and value rlike '[^@]'")
     found = materialize(all_found, "spans")
 
-    in_text = Window.partitionBy("row").orderBy("start", "kind")
+    # Two growing frames: one that shrinks towards the end of a text would be gone through anew for every match.
+    so_far = Window.partitionBy("row").rowsBetween(Window.unboundedPreceding, -1)
     clear = found.withColumns(
         {
-            "busy": F.max(F.expr("if(valid, end, null)")).over(in_text.rowsBetween(Window.unboundedPreceding, -1)),
-            "next": F.min(F.expr("if(valid, start, null)")).over(in_text.rowsBetween(1, Window.unboundedFollowing)),
+            "busy": F.max(F.expr("if(valid, end, null)")).over(so_far.orderBy("start", "kind")),
+            "next": F.min(F.expr("if(valid, start, null)")).over(so_far.orderBy(F.desc("start"), F.desc("kind"))),
         }
     ).where("valid or coalesce(busy, 0) <= start and coalesce(next, end) >= end")
     shape = "regexp_replace(regexp_replace(value, '[0-9]', '9'), '[A-Za-z]+', 'a')"
@@ -150,7 +158,7 @@ def private_spans(
     by_row = spans.groupBy("row").agg(F.expr(listed.format("base")).alias("base"), F.expr(listed.format("not base")).alias("learned"))
     none = "cast(array() as array<struct<start: int, kind: int, end: int>>)"
     return texts.select("row", "id").join(by_row, "row", "left").selectExpr(
-        f"id as `{id_col}`", "row", f"coalesce(base, {none}) as base", f"coalesce(learned, {none}) as learned"
+        f"id as `{id_col}`", f"coalesce(base, {none}) as base", f"coalesce(learned, {none}) as learned"
     )
 
 
