@@ -16,13 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventlake.plans.backfill import BackfillConfig, BackfillResult, load_single_feed, run_backfill
 from eventlake.plans.lake import read_lake
+from eventlake.plans.warehouse import Warehouse
 from eventlake.schemas import GKG
 from eventlake.session import ensure_utc, fresh_dir
 from eventlake.sources.raw import RawTables
 
 _lock = threading.RLock()
 _backfills: dict[tuple[str, str], BackfillResult] = {}
-_gkg_roots: dict[tuple[str, str], str] = {}
+_gkg: dict[tuple[str, str], Warehouse] = {}
 
 
 def _key(spark: SparkSession, source_dir: str) -> tuple[str, str]:
@@ -78,14 +79,18 @@ def lookups(spark: SparkSession, source_dir: str) -> DataFrame:
     return backfilled(spark, source_dir).warehouse.lookups()
 
 
-def gkg(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Loaded knowledge-graph lines, loaded once per application."""
+def gkg_warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
+    """The lake and database of the knowledge graph, loaded once per application."""
     ensure_utc(spark)
     key = _key(spark, source_dir)
     with _lock:
-        root = _gkg_roots.get(key)
-        if root is None:
-            root = fresh_dir(spark, "gkg")
-            load_single_feed(spark, RawTables(spark, source_dir), GKG, root)
-            _gkg_roots[key] = root
-    return read_lake(spark, root, GKG)
+        if key not in _gkg:
+            warehouse = Warehouse(spark, fresh_dir(spark, "gkg"), new_database_name())
+            load_single_feed(spark, RawTables(spark, source_dir), GKG, warehouse.root)
+            _gkg[key] = warehouse
+        return _gkg[key]
+
+
+def gkg(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Loaded knowledge-graph lines."""
+    return read_lake(spark, gkg_warehouse(spark, source_dir).root, GKG)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlake.jobs import context
+from eventlake.operators import conflicts
 from eventlake.operators import mentions as m
 from eventlake.operators import quality as q
 from eventlake.operators import reports as r
@@ -210,6 +211,16 @@ def approx_distinct_sources_per_country(spark: SparkSession, source_dir: str) ->
 # -- knowledge graph and update lists -----------------------------------------------
 
 
+def conflict_episodes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Episodes of material conflict between two countries."""
+    return conflicts.conflict_episodes(context.events(spark, source_dir))
+
+
+def events_one_a_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One event for each day, pair of actors and event code."""
+    return conflicts.one_a_day(context.events(spark, source_dir))
+
+
 def gkg_source_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily documents per knowledge-graph source, with translated and themed counts."""
     gkg = context.gkg(spark, source_dir).where(F.col("DATE").isNotNull())
@@ -547,3 +558,23 @@ SELECT GLOBALEVENTID, count(*)::BIGINT AS rows, count(DISTINCT source_file)::BIG
   (count(*) - (SELECT count(*) FROM d WHERE d.GLOBALEVENTID = lake.GLOBALEVENTID))::BIGINT AS exact_copies
 FROM lake GROUP BY GLOBALEVENTID HAVING count(*) > 1
 """)
+
+CONFLICT_EPISODES_SQL = over_events("""
+SELECT country_a, country_b, min(day) AS start_day, max(day) AS end_day, count(DISTINCT day) AS conflict_days,
+  count(DISTINCT id) AS events, arg_max(day, (of_day, -epoch(day))) AS peak_day, max(of_day) AS peak_events
+FROM (
+  SELECT *, sum(begins) OVER (PARTITION BY country_a, country_b ORDER BY day RANGE UNBOUNDED PRECEDING) AS episode FROM (
+    SELECT *, CASE WHEN day - max(day) OVER (PARTITION BY country_a, country_b ORDER BY day RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 DAY PRECEDING) <= 7
+      THEN 0 ELSE 1 END AS begins, count(DISTINCT id) OVER (PARTITION BY country_a, country_b, day) AS of_day
+    FROM (SELECT least(Actor1CountryCode, Actor2CountryCode) AS country_a, greatest(Actor1CountryCode, Actor2CountryCode) AS country_b,
+            SQLDATE AS day, GLOBALEVENTID AS id
+          FROM lake WHERE QuadClass = 4 AND Actor1CountryCode <> Actor2CountryCode)))
+GROUP BY country_a, country_b, episode
+""")
+
+EVENTS_ONE_A_DAY_SQL = over_events("""
+SELECT SQLDATE, Actor1Code, Actor2Code, EventCode, min(id) AS event_id, count(*) AS reports, sum(n)::BIGINT AS mentions, min(added) AS first_added
+FROM (SELECT SQLDATE, Actor1Code, Actor2Code, EventCode, GLOBALEVENTID AS id, COALESCE(max(NumMentions), 0) AS n, min(DATEADDED) AS added
+      FROM lake WHERE Actor1Code IS NOT NULL AND Actor2Code IS NOT NULL AND EventCode IS NOT NULL GROUP BY ALL)
+GROUP BY SQLDATE, Actor1Code, Actor2Code, EventCode
+""")
