@@ -1,71 +1,66 @@
 """Zipped tab-separated feed archives and code-list files.
 
-Spark has no ZIP codec, so archives are read as whole files
-(``binaryFile``) and expanded by ``mapInArrow``: each task unzips its own
-archives and yields bounded Arrow batches of ``(source_file, line)`` rows,
-decoding UTF-8 and splitting on newline only.  Fields are then split with
-``split(line, '\\t', -1)``; a line with fewer fields gets nulls in its
-missing trailing fields, and the field count is kept so that a line with too
-many fields is a bad line.  The output has the raw-record layout that the
-loaders validate.
+Spark has no ZIP codec, so each task opens its own archives, one at a time, and
+yields bounded Arrow batches of ``(source_file, line)`` rows.  Text is UTF-8, and
+only newlines end lines.  Fields are then split at tabs; a line with fewer fields
+gets nulls in its missing trailing fields, and the field count is kept so that a
+line with too many fields is a bad line.  The output has the raw-record layout
+that the loaders validate.
+
+An archive that is missing or damaged gives one line without text.  Loaders take
+it for a bad line, so they skip and record its publish day and load the others.
 """
 
 from __future__ import annotations
 
+import io
+import logging
+import zipfile
+import zlib
 from collections.abc import Iterator
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventlake.functions.columns import sql_literal
 from eventlake.operators.feeds import FIELD_COUNT
 from eventlake.schemas import EVENTS, GKG, LOOKUPS, MENTIONS, FeedSpec
-from eventlake.session import checked_broadcast, materialize, union_all
+from eventlake.session import materialize, union_all
+from eventlake.sources.storage import read_file
+
+log = logging.getLogger("eventlake")
 
 LINE_SCHEMA = "source_file string, line_no bigint, line string"
 ARROW_LINES = pa.schema([("source_file", pa.string()), ("line_no", pa.int64()), ("line", pa.string())])
 BATCH_ROWS = 65536
+MOST_TASKS = 10_000
+
+
+def _lines(content: bytes) -> Iterator[tuple[int, str]]:
+    with zipfile.ZipFile(io.BytesIO(content)) as archive:
+        for member in archive.namelist():
+            with archive.open(member) as file:
+                for number, line in enumerate(file, start=1):
+                    if text := line.decode("utf-8").removesuffix("\n"):
+                        yield number, text
 
 
-def _unzip_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    import io
-    import zipfile
-    import zlib
+def _open_archives(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def lines(url: str, place: str) -> Iterator[tuple[str, int, str | None]]:
+        try:
+            for number, text in _lines(read_file(place)):
+                yield url, number, text
+        except (OSError, zipfile.BadZipFile, zlib.error, EOFError, UnicodeDecodeError, NotImplementedError, RuntimeError) as problem:
+            log.warning("cannot read archive %s: %s", url, problem)
+            yield url, 0, None
 
     for batch in batches:
-        paths = batch.column("path").to_pylist()
-        contents = batch.column("content").to_pylist()
-        for path, content in zip(paths, contents):
-            files, numbers, lines = [], [], []
-            try:
-                with zipfile.ZipFile(io.BytesIO(content)) as archive:
-                    for member in archive.namelist():
-                        text = archive.read(member).decode("utf-8")
-                        for i, line in enumerate(text.split("\n"), start=1):
-                            if line.endswith("\r"):
-                                line = line[:-1]
-                            if line == "":
-                                continue
-                            files.append(path)
-                            numbers.append(i)
-                            lines.append(line)
-                            if len(lines) >= BATCH_ROWS:
-                                yield pa.RecordBatch.from_pydict(
-                                    {"source_file": files, "line_no": numbers, "line": lines}, schema=ARROW_LINES
-                                )
-                                files, numbers, lines = [], [], []
-            except (zipfile.BadZipFile, zlib.error, EOFError, UnicodeDecodeError):
-                # An unreadable archive yields one line with no text; the
-                # loader sees a line that stops early and rejects its day.
-                files, numbers, lines = [path], [0], [None]
-            if lines:
-                yield pa.RecordBatch.from_pydict(
-                    {"source_file": files, "line_no": numbers, "line": lines}, schema=ARROW_LINES
-                )
-
-
-#: Spark reports local paths as ``file:/...``, however they were written.
-_PLAIN = "regexp_replace({0}, '^(file:)?/+', 'file:/')"
+        for url, place in zip(*(column.to_pylist() for column in batch.columns)):
+            found = lines(url, place)
+            while rows := list(islice(found, BATCH_ROWS)):
+                yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), ARROW_LINES)], schema=ARROW_LINES)
 
 
 def archive_lines(spark: SparkSession, archives: list[str] | DataFrame, folder: str | None = None) -> DataFrame:
@@ -75,18 +70,15 @@ def archive_lines(spark: SparkSession, archives: list[str] | DataFrame, folder:
     example the windowed file list of one feed).  ``source_file`` is the URL as
     listed.  ``folder`` names where the archives were downloaded to, under the
     file names of their URLs; without it they are read from the URLs themselves.
+    Unreadable archives have one line, number 0, without text.
     """
-    if isinstance(archives, DataFrame):
-        archives = [r["FileUrl"] for r in archives.select("FileUrl").distinct().collect()]
-    if not archives:
-        return spark.createDataFrame([], LINE_SCHEMA)
-    places = [f"{folder.rstrip('/')}/{url.rpartition('/')[2]}" if folder else url for url in archives]
-    listed = spark.createDataFrame(list(zip(archives, places)), "url string, place string").selectExpr("url", f"{_PLAIN.format('place')} as place")
-    files = spark.read.format("binaryFile").load(places).selectExpr(f"{_PLAIN.format('path')} as place", "content")
-    files = files.join(checked_broadcast(listed, rows=len(archives)), "place").selectExpr("url as path", "content")
-    # One archive per task slot keeps each task's memory to one archive.
-    files = files.repartition(max(1, min(len(archives), 10_000)), "path")
-    return files.mapInArrow(_unzip_lines, LINE_SCHEMA)
+    if not isinstance(archives, DataFrame):
+        archives = spark.createDataFrame([(url,) for url in archives], "FileUrl string")
+    place = "FileUrl" if folder is None else f"concat({sql_literal(folder.rstrip('/') + '/')}, substring_index(FileUrl, '/', -1))"
+    listed = archives.where("FileUrl is not null").select("FileUrl").distinct()
+    # Only names are sent around; about an archive for each task keeps lost work small.
+    spread = listed.repartition(max(1, min(listed.count(), MOST_TASKS)), "FileUrl")
+    return spread.selectExpr("FileUrl", f"{place} as place").mapInArrow(_open_archives, LINE_SCHEMA)
 
 
 def split_fields(lines: DataFrame, spec: FeedSpec) -> DataFrame:

@@ -11,8 +11,9 @@ from eventlake.operators.feeds import parse_records
 from eventlake.plans.backfill import run_backfill
 from eventlake.schemas import EVENTS, LOOKUPS, MENTIONS, SUMMARY_COLUMNS
 from eventlake.session import fresh_dir
-from eventlake.sources.archives import PublishedFeed, read_archives, read_code_list
+from eventlake.sources.archives import PublishedFeed, archive_lines, read_archives, read_code_list
 from eventlake.sources.raw import RawTables
+from eventlake.sources.storage import arrow_uri
 
 
 def _write_zip(path, lines):
@@ -56,6 +57,26 @@ def test_wrong_width_and_broken_zip_are_bad(spark, tmp_path):
     assert bad == [False, True, True]
 
 
+def test_only_newlines_end_lines_and_failures_stay_with_their_archive(spark, tmp_path):
+    with zipfile.ZipFile(tmp_path / "a.zip", "w") as z:
+        z.writestr("one", "x\ty\r\n\n\x85\u2028\x0b\n")
+        z.writestr("two", b"last")
+    whole = (tmp_path / "a.zip").read_bytes()
+    (tmp_path / "b.zip").write_bytes(whole[: len(whole) // 2])
+    with zipfile.ZipFile(tmp_path / "c.zip", "w") as z:
+        z.writestr("none", "")
+    urls = [f"http://feed.example/{name}.zip" for name in "abcd"]
+    got = sorted((r.source_file[-5], r.line_no, r.line) for r in archive_lines(spark, urls, str(tmp_path)).collect())
+    assert got == [("a", 1, "last"), ("a", 1, "x\ty\r"), ("a", 3, "\x85\u2028\x0b"), ("b", 0, None), ("d", 0, None)]
+    assert archive_lines(spark, [], str(tmp_path)).collect() == []
+
+
+def test_storage_names():
+    assert [arrow_uri(p) for p in ("/a/b", "file:///a", "file:/a", "s3a://b/k", "hdfs://n:1/a", "dbfs:/x", "wasbs://c@acc.blob.core.windows.net/p")] == [
+        "/a/b", "/a", "/a", "s3://b/k", "hdfs://n:1/a", "/dbfs/x", "abfs://c@acc.dfs.core.windows.net/p",
+    ]
+
+
 def test_code_list_file_header(spark, tmp_path):
     path = tmp_path / "CAMEO.country.txt"
     path.write_text("CODE\tLABEL\nAAA\tAland\nNAM\t\"Nam \"\"land\"\"\"\n")
@@ -76,9 +97,10 @@ def test_backfill_from_published_files_equals_raw_tables(spark, tmp_path, small_
         for url in chosen:
             _write_zip(feed / url.rpartition("/")[2], ["\t".join(r[c] for c in spec.names) for r in rows if r["source_file"] == url])
         urls += chosen
-    damaged = "http://feed.example/20230501000000.export.CSV.zip"  # made up: its day is skipped
+    # Made up: their days are skipped.
+    damaged, missing = (f"http://feed.example/2023050{i}000000.export.CSV.zip" for i in (1, 2))
     (feed / damaged.rpartition("/")[2]).write_bytes(b"not a zip")
-    (tmp_path / "list.txt").write_text("".join(f"100 hash {u}\n" for u in [*urls, damaged]))
+    (tmp_path / "list.txt").write_text("".join(f"100 hash {u}\n" for u in [*urls, damaged, missing]))
     spark.createDataFrame([("100", "hash", u) for u in urls], "Size string, Id string, FileUrl string").write.parquet(f"{tables}/masterlist.parquet")
     raw.code_lists().write.parquet(f"{tables}/code_lists.parquet")
     files = {}
@@ -95,4 +117,4 @@ def test_backfill_from_published_files_equals_raw_tables(spark, tmp_path, small_
     got, want = (sorted(map(str, r.events_summary().select(*[c for c, _ in SUMMARY_COLUMNS]).collect())) for r in results)
     assert got == want and len(got) > 0
     skipped = [{(r["feed"], str(r["ingest_date"])) for r in x.rejects.collect()} for x in results]
-    assert skipped[0] - skipped[1] == {("export", "2023-05-01")}
+    assert skipped[0] - skipped[1] == {("export", "2023-05-01"), ("export", "2023-05-02")}
