@@ -45,7 +45,7 @@ def parse_records(records: DataFrame, spec: FeedSpec, tokens=DEFAULT_NULL_TOKENS
     ``_bad``.  Three projections keep every conversion computed once: cleaned
     text, then typed values with presence flags, then the rule checks over the
     typed attributes.  Callers should aggregate ``_bad`` (as
-    :func:`bad_day_counts` does) rather than filter on it, so the optimiser
+    :func:`day_counts` does) rather than filter on it, so the optimiser
     has no reason to inline the conversions into a filter condition.  The
     projections are written as SQL expression text, one JVM call each.
     """
@@ -104,14 +104,9 @@ def select_archive_records(
     )
 
 
-def bad_day_counts(parsed: DataFrame, feed_label: str) -> DataFrame:
-    """Bad lines per publish day; a small aggregate (one row per bad day)."""
-    return (
-        parsed.groupBy("ingest_date")
-        .agg(F.count(F.when(F.col("_bad"), F.lit(1))).alias("bad_lines"))
-        .where(F.col("bad_lines") > 0)
-        .select(F.lit(feed_label).alias("feed"), "ingest_date", "bad_lines")
-    )
+def day_counts(parsed: DataFrame) -> DataFrame:
+    """``(ingest_date, bad_lines)`` of every publish day that has lines."""
+    return parsed.groupBy("ingest_date").agg(F.count_if("_bad").alias("bad_lines"))
 
 
 def drop_days(parsed: DataFrame, days: list[dt.date]) -> DataFrame:

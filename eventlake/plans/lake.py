@@ -16,14 +16,16 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from eventlake.functions.columns import DEFAULT_NULL_TOKENS
-from eventlake.operators.feeds import bad_day_counts, drop_days, parse_records, select_archive_records
+from eventlake.operators.feeds import archive_date, day_counts, drop_days, parse_records, select_archive_records
 from eventlake.schemas import FeedSpec
 from eventlake.session import wide_row_codegen
 
@@ -54,6 +56,23 @@ def write_day_partitions(rows: DataFrame, path: str, order_by: tuple[str, ...],
     )
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place)
+
+
+def empty_partitions(spark: SparkSession, path: str, schema: T.StructType, partition: str, values: Iterable) -> None:
+    """Leave the given partitions of a Parquet folder without rows; those never stored need nothing.
+
+    A dynamic overwrite replaces only partitions that it has rows for.
+    """
+    none = spark.createDataFrame([], T.StructType([f for f in schema.fields if f.name != partition]))
+    for value in values:
+        place = f"{path}/{partition}={value}"
+        if path_exists(spark, place):
+            none.write.mode("overwrite").parquet(place)
+
+
 def read_lake(spark: SparkSession, root: str, spec: FeedSpec) -> DataFrame:
     """All lake rows of a feed; an empty frame when nothing was loaded yet."""
     try:
@@ -92,7 +111,8 @@ def load_feed(
     keeps its old partition), ``skip_row`` (bad lines are dropped) or ``fail``.
     Bad days are found with a small aggregate first; its result has at most
     one row per publish day in the load, so it is collected and applied as a
-    literal filter on the second pass.  ``archive_rows`` may pass a known
+    literal filter on the second pass.  A listed day without any lines is
+    empty afterwards, whatever it held before.  ``archive_rows`` may pass a known
     upper bound of the archive count (the file report's count) to the
     broadcast check.  ``transform`` is an optional table-level function applied
     to the validated rows before they are written (it must keep
@@ -100,7 +120,8 @@ def load_feed(
     """
     parsed = parse_records(select_archive_records(records, archives, spec, archive_rows), spec, tokens)
     with wide_row_codegen(spark):
-        bad = bad_day_counts(parsed, spec.token).collect()
+        lines = day_counts(parsed).collect()
+    bad = [r for r in lines if r["bad_lines"]]
     bad_days = sorted(r["ingest_date"] for r in bad)
     if bad_days and on_error == "fail":
         raise ValueError(f"{spec.name}: bad lines on {bad_days}")
@@ -117,6 +138,8 @@ def load_feed(
         good = transform(good)
     with wide_row_codegen(spark):
         write_day_partitions(good, feed_path(root, spec), spec.order_by)
+    listed = {r[0] for r in archives.select(archive_date("FileUrl")).distinct().collect()}
+    empty_partitions(spark, feed_path(root, spec), good.schema, "ingest_date", listed - {None} - {r["ingest_date"] for r in lines})
     for day in bad_days:
         log.warning("%s: skipped publish day %s because of bad lines", spec.name, day)
     return FeedLoad(feed=spec.name, label=spec.token, rejects=rejects)
