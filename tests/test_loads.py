@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
+import os
 import uuid
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from eventlake.operators.lookups import load_code_lists
@@ -74,6 +77,24 @@ def test_reload_replaces_only_its_day_and_skipped_day_keeps_old_rows(spark, tmp_
     assert again == got
 
 
+def test_reloaded_day_without_lines_is_empty_and_other_days_stay(spark, tmp_path):
+    root = str(tmp_path / "lake")
+    load_feed(spark, frame(spark, [event(1, DAY1), event(4, DAY2)]), archives(spark, [DAY1, DAY2]), EVENTS, root)
+    other = {f: os.stat(f).st_mtime_ns for f in glob.glob(f"{root}/events/ingest_date=2023-03-11/*")}
+    load_feed(spark, frame(spark, []), archives(spark, [DAY1]), EVENTS, root)
+    assert [r["GLOBALEVENTID"] for r in read_lake(spark, root, EVENTS).collect()] == [4]
+    assert other and other == {f: os.stat(f).st_mtime_ns for f in glob.glob(f"{root}/events/ingest_date=2023-03-11/*")}
+
+
+def test_stored_days_are_in_order(spark, tmp_path):
+    root = str(tmp_path / "lake")
+    rows = [event((i * 37) % 101, DAY1, SQLDATE=f"202303{1 + i % 9:02d}") for i in range(101)]
+    load_feed(spark, frame(spark, rows).repartition(3), archives(spark, [DAY1]), EVENTS, root)
+    for file in glob.glob(f"{root}/events/*/*.parquet"):
+        stored = pq.read_table(file, columns=list(EVENTS.order_by)).to_pylist()
+        assert stored == sorted(stored, key=lambda r: tuple((r[c] is not None, r[c]) for c in EVENTS.order_by))
+
+
 def test_short_line_and_overflow_are_bad(spark, tmp_path):
     root = str(tmp_path / "lake")
     short = list(event(1, DAY1))
