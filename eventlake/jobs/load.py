@@ -24,6 +24,7 @@ from eventlake.operators.manifest import (
     load_manifest,
 )
 from eventlake.plans.backfill import BackfillConfig, FurtherFeed, load_single_feed, log_report, run_backfill, windowed_manifest
+from eventlake.plans.current import merge_days
 from eventlake.plans.lake import load_feed, read_lake
 from eventlake.plans.warehouse import Warehouse
 from eventlake.schemas import (
@@ -208,24 +209,10 @@ def file_load_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     return archive_audit(parsed, archives)
 
 
-def latest_versions(rows: DataFrame) -> DataFrame:
-    """One row per event id: greatest ``DATEADDED``, then greatest ``source_file``, then greatest other columns.
-
-    The order covers every column, so the result does not depend on the order in
-    which rows arrive, and merging new days is this function over the union of
-    the table and the new rows.  A grouped maximum combines rows before they are
-    shuffled, however often an id repeats.
-    """
-    first = ["DATEADDED", "source_file"]
-    version = F.struct(*first, *[c for c in rows.columns if c not in first])
-    return rows.groupBy(F.col("GLOBALEVENTID").alias("_id")).agg(F.max(version).alias("_row")).select("_row.*").select(*rows.columns)
-
-
 def events_dedup_by_id(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Current events: one row per id, the latest published version."""
+    """Current events: one row per id, the latest published version, merged in by publish day."""
     warehouse = context.backfilled(spark, source_dir).warehouse
-    current = latest_versions(warehouse.table("events"))
-    warehouse.materialize("events_current", current, ["GLOBALEVENTID"])
+    merge_days(warehouse, [r[0] for r in warehouse.table("events").select("ingest_date").distinct().collect()])
     return warehouse.table("events_current").select(*EVENT_REPORT_COLUMNS)
 
 

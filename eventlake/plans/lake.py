@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 from eventlake.functions.columns import DEFAULT_NULL_TOKENS
 from eventlake.operators.feeds import archive_date, day_counts, drop_days, parse_records, select_archive_records
 from eventlake.schemas import FeedSpec
-from eventlake.session import wide_row_codegen
+from eventlake.session import materialize, wide_row_codegen
 
 log = logging.getLogger("eventlake")
 
@@ -109,18 +109,18 @@ def load_feed(
 
     ``on_error``: ``skip_day`` (a day with any bad line is not written and
     keeps its old partition), ``skip_row`` (bad lines are dropped) or ``fail``.
-    Bad days are found with a small aggregate first; its result has at most
-    one row per publish day in the load, so it is collected and applied as a
-    literal filter on the second pass.  A listed day without any lines is
+    Lines are converted once and kept in the work folder.  Bad days are found there
+    with a small aggregate of two columns; its result has at most one row per
+    publish day in the load, so it is collected and applied as a literal filter.  A listed day without any lines is
     empty afterwards, whatever it held before.  ``archive_rows`` may pass a known
     upper bound of the archive count (the file report's count) to the
     broadcast check.  ``transform`` is an optional table-level function applied
     to the validated rows before they are written (it must keep
     ``ingest_date``).
     """
-    parsed = parse_records(select_archive_records(records, archives, spec, archive_rows), spec, tokens)
     with wide_row_codegen(spark):
-        lines = day_counts(parsed).collect()
+        parsed = materialize(parse_records(select_archive_records(records, archives, spec, archive_rows), spec, tokens), f"{spec.name}-typed")
+    lines = day_counts(parsed).collect()
     bad = [r for r in lines if r["bad_lines"]]
     bad_days = sorted(r["ingest_date"] for r in bad)
     if bad_days and on_error == "fail":

@@ -51,13 +51,17 @@ class Warehouse:
 
     def register_feed(self, spec: FeedSpec) -> None:
         """External table over a feed's lake folder, partitions registered."""
+        self._register(spec.name, spec.lake_ddl(), "ingest_date", feed_path(self.root, spec))
+
+    def register(self, table: str, columns: str, partition: str) -> None:
+        """External table over a partitioned folder of the lake's tables, partitions registered."""
+        self._register(table, columns, partition, f"{self.root}/tables/{table}")
+
+    def _register(self, table: str, columns: str, partition: str, path: str) -> None:
         self.create_database()
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name(spec.name)} ({spec.lake_ddl()}) "
-            f"USING parquet PARTITIONED BY (ingest_date) LOCATION '{feed_path(self.root, spec)}'"
-        )
-        self.spark.sql(f"ALTER TABLE {self.name(spec.name)} RECOVER PARTITIONS")
-        self.spark.sql(f"REFRESH TABLE {self.name(spec.name)}")
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name(table)} ({columns}) USING parquet PARTITIONED BY ({partition}) LOCATION '{path}'")
+        self.spark.sql(f"ALTER TABLE {self.name(table)} RECOVER PARTITIONS")
+        self.spark.sql(f"REFRESH TABLE {self.name(table)}")
 
     def register_rejects(self) -> None:
         """``load_rejects``: the skipped days of every run into this lake."""
