@@ -24,8 +24,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventlake.llm.components import components
 from eventlake.llm.shingles import shingle_sets
-from eventlake.operators.components import connected_components
 from eventlake.session import checked_broadcast, materialize
 
 SUBSET_SIZE = 2
@@ -168,16 +168,17 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     near = materialize(near.selectExpr(*order).distinct(), "pairs")
 
     links = materialize(_links(near, sets, threshold), "links")
-    reached = connected_components(links)
+    reached = components(links)
 
     # Members that the comparison with their centre left in another component.
     known = meetings.join(reached.withColumnRenamed("node", "id"), "id", "left").selectExpr("*", "coalesce(component, id) as part")
     several = known.groupBy("key").agg(F.min("part").alias("p"), F.max("part").alias("q")).where("p <> q")
     open_sets = checked_broadcast(materialize(known.join(several, "key", "left_semi").select("id", "part").distinct(), "open"))
     known = materialize(_ranked(sets.join(open_sets, "id").distinct(), threshold), "open-leading")
-    home = known.groupBy("key").agg(F.mode("part", True).alias("home"))
+    # Counted by component first: a key in very many sets has few of them.
+    home = known.groupBy("key", "part").count().groupBy("key").agg(F.expr("max(struct(count, part)).part as home"))
     band = f"int({BANDS} * ln({{0}}))"
-    apart = known.join(home, "key").where("part <> home").selectExpr(
+    apart = known.join(checked_broadcast(materialize(home, "homes")), "key").where("part <> home").selectExpr(
         "key", "id", "n", "pos", "part",
         f"explode(sequence({band.format(f'n * {threshold / 100}')} - 1, {band.format(f'n * {100 / threshold}')} + 1)) as band",
     )
@@ -192,12 +193,12 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     # Copies of a set share its component; ids that occur with several texts join theirs.
     copies = rows.where("n > 0 and id is not null").join(firsts.select(*same_set, "first"), same_set)
-    parts = connected_components(links)
+    parts = components(links)
     extra = copies.select("id", "first").distinct()
     repeated = extra.groupBy("id").agg(F.count("*").alias("texts"), F.min("first").alias("a")).where("texts > 1")
     if not repeated.isEmpty():
         joined = extra.join(repeated, "id").selectExpr("a", "first as b").union(repeated.selectExpr("a", "id as b"))
-        parts = connected_components(links.union(joined))
+        parts = components(links.union(joined))
     of_set = firsts.join(parts.withColumnRenamed("node", "first"), "first", "left").selectExpr(*same_set, "coalesce(component, first) as component")
     return rows.join(of_set, same_set, "left").selectExpr(
         f"id as `{id_col}`", "bigint(n) as n_shingles", "if(id is null, null, coalesce(component, id)) as component_id"

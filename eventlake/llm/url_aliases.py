@@ -9,10 +9,14 @@ an explicit allow outweighs any number of blocks.
 
 from __future__ import annotations
 
+import html
+from urllib.parse import urljoin
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlake.operators.components import connected_components
+from eventlake.llm.components import components
 from eventlake.session import checked_broadcast, materialize
 
 _AFTER = "(?s)^.*?://"
@@ -27,9 +31,19 @@ _TARGET = rf"(?is)\b(?:href|url)\s*=\s*{_QUOTE}?([^\x22\x27\s>]+)"
 
 
 def address(url: str) -> str:
-    """SQL for the address a URL stands for: without fragment and tracking parameters."""
+    """SQL for the address a URL stands for: scheme and host in lower case, without fragment and tracking parameters."""
     bare = f"regexp_replace({url}, '(?s)#.*$', '')"
-    return f"regexp_replace(regexp_replace({bare}, '(?<=[?&])(?:{TRACKING})=[^&]*(?:&|$)', ''), '[?&]$', '')"
+    kept = f"regexp_replace(regexp_replace({bare}, '(?<=[?&])(?:{TRACKING})=[^&]*(?:&|$)', ''), '[?&]$', '')"
+    site = f"regexp_extract({kept}, '^[^:/?#]+://[^/?#]*', 0)"
+    return f"concat(lower({site}), if(length({kept}) = length({site}), '/', ''), substr({kept}, length({site}) + 1))"
+
+
+def absolute(page: str, link: str) -> str | None:
+    """Where a link leads that is written in a page's html; null if it is no URL, such as one with a broken host."""
+    try:
+        return urljoin(page, html.unescape(link).strip())
+    except ValueError:
+        return None
 
 
 def alias_links(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
@@ -39,12 +53,13 @@ def alias_links(pages: DataFrame, url_col: str = "url", html_col: str = "html")
         "explode(array("
         f"regexp_extract(regexp_extract(`{html_col}`, r'{_LINK}', 0), r'{_TARGET}', 1),"
         f"regexp_extract(regexp_extract(`{html_col}`, r'{_REFRESH}', 0), r'{_TARGET}', 1))) as t",
-    ).where("t <> '' and a is not null")
-    site = "regexp_extract(a, '(?s)^(.*?://[^/?#]*)', 1)"
-    return named.selectExpr(
-        "a", f"case when t like '%://%' then t when t like '//%' then concat(regexp_extract(a, '(?s)^(.*?:)//', 1), t)"
-        f" when t like '/%' then concat({site}, t) else concat({site}, regexp_extract({PATH.format('a')}, '(?s)^(.*/)', 1), t) end as b",
-    )
+    ).where("t <> '' and a like '%://%'")
+
+    @F.pandas_udf("string")
+    def targets(bases: pd.Series, links: pd.Series) -> pd.Series:
+        return pd.Series([absolute(base, link) for base, link in zip(bases, links)], dtype="object")
+
+    return named.select("a", targets("a", "t").alias("b")).where("b like '%://%'")
 
 
 def fitting_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
@@ -81,7 +96,7 @@ def judge_urls(
     named = named.select(F.expr(address("a")).alias("a"), F.expr(address("b")).alias("b"))
     of_pages = pages.selectExpr(f"`{id_col}` as id", f"`{url_col}` as url")
     own = of_pages.where("url like '%://%'").select(F.col("url").alias("a"), F.expr(address("url")).alias("b")).distinct()
-    groups = materialize(connected_components(own.union(named)), "aliases")
+    groups = materialize(components(own.union(named)), "aliases")
     ruled = fitting_rules(groups.select(F.col("node").alias("url")), rules)
     decided = groups.join(ruled.where("ruled is not null").selectExpr("url as node", "ruled"), "node").groupBy("component").agg(
         F.min("ruled").alias("inherited")  # "allow" sorts before "block"
