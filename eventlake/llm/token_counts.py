@@ -1,15 +1,14 @@
-"""Token counts by a finite-state transducer compiled from a piece vocabulary.
+"""Token counts by a piece vocabulary, without keeping the tokens.
 
 Pieces never run on from a letter into a following space, nor across characters
 that are in no longer piece, such as line ends.  A text is therefore a sequence
-of independent units, and the tokenizer acts as a deterministic transducer that
-reads a unit and emits a number of tokens.  Transitions are compiled from the
-vocabulary when a unit is first read and kept, annotated with that number.
-
-A chunk of text acts on the transducer's state as a map: what it adds to the unit
-that was open before it, the tokens of its complete units, and the unit it
-leaves open.  Such maps compose associatively, so the chunks of a long text are
-mapped independently and combined by a scan over neighbours.
+of independent units.  Each different unit is merged once, by the rules of the
+vocabulary, and its number of tokens is remembered.
+
+A chunk of text is summed up by three things: what it adds to the unit that was
+open before it, the tokens of its complete units, and the unit it leaves open.
+Such summaries can be combined in any grouping; the chunks of one text are
+combined one after another.
 """
 
 from __future__ import annotations
