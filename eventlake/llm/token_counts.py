@@ -31,15 +31,15 @@ SPACE = "▁"
 CHUNK = 65_536
 
 
-class StateMap(NamedTuple):
-    """What a chunk does to the state.  ``tokens`` is None while ``head`` may still be part of one unit on both sides."""
+class ChunkCount(NamedTuple):
+    """What a chunk adds to a text.  ``tokens`` is None while ``head`` may still be part of one unit on both sides."""
 
     head: str
     tokens: int | None = None
     tail: str = ""
 
 
-class PieceTransducer:
+class PieceCounter:
     def __init__(self, model_file: str):
         model = sentencepiece.SentencePieceProcessor(model_file=model_file)
         special = (model.is_control, model.is_unknown, model.is_byte, model.is_unused)
@@ -60,22 +60,22 @@ class PieceTransducer:
     def _total(self, units: list[str]) -> int:
         return sum(map(self.emitted.__getitem__, units))
 
-    def chunk_map(self, chunk: str) -> StateMap:
+    def chunk_map(self, chunk: str) -> ChunkCount:
         units = self.units.findall(chunk)
         if len(units) < 2:
-            return StateMap(chunk)
-        return StateMap(units[0], self._total(units[1:-1]), units[-1])
+            return ChunkCount(chunk)
+        return ChunkCount(units[0], self._total(units[1:-1]), units[-1])
 
-    def compose(self, a: StateMap, b: StateMap) -> StateMap:
+    def compose(self, a: ChunkCount, b: ChunkCount) -> ChunkCount:
         """The map of two neighbouring chunks."""
         if a.tokens is None and b.tokens is None:
             return self.chunk_map(a.head + b.head)
         units = self.units.findall((a.head if a.tokens is None else a.tail) + b.head)
         if a.tokens is None:
-            return StateMap(units[0], self._total(units[1:]) + b.tokens, b.tail)
+            return ChunkCount(units[0], self._total(units[1:]) + b.tokens, b.tail)
         if b.tokens is None:
-            return StateMap(a.head, a.tokens + self._total(units[:-1]), units[-1])
-        return StateMap(a.head, a.tokens + self._total(units) + b.tokens, b.tail)
+            return ChunkCount(a.head, a.tokens + self._total(units[:-1]), units[-1])
+        return ChunkCount(a.head, a.tokens + self._total(units) + b.tokens, b.tail)
 
     def count(self, text: str) -> int:
         """Tokens of a text, which starts with a space of its own unless it is empty."""
@@ -90,8 +90,8 @@ class PieceTransducer:
 
 
 @lru_cache(maxsize=2)
-def _loaded(name: str) -> PieceTransducer:
-    return PieceTransducer(SparkFiles.get(name))
+def _loaded(name: str) -> PieceCounter:
+    return PieceCounter(SparkFiles.get(name))
 
 
 def count_tokens(docs: DataFrame, model_file: str, text_col: str = "text", out: str = "n_tokens") -> DataFrame:
@@ -103,8 +103,8 @@ def count_tokens(docs: DataFrame, model_file: str, text_col: str = "text", out:
 
     @F.pandas_udf("long")
     def tokens(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        transducer = _loaded(name)
+        counter = _loaded(name)
         for batch in texts:
-            yield pd.Series([transducer.count(t or "") for t in batch], dtype="int64")
+            yield pd.Series([counter.count(t or "") for t in batch], dtype="int64")
 
     return docs.withColumn(out, tokens(text_col))

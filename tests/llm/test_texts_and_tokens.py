@@ -11,7 +11,7 @@ from eventlake.llm.byte_pairs import BytePairs
 from eventlake.llm.private_data import KINDS, mask_private, private_spans
 from eventlake.llm.quality_votes import judge_quality
 from eventlake.llm.text_density import main_text
-from eventlake.llm.token_counts import PieceTransducer
+from eventlake.llm.token_counts import PieceCounter
 from eventlake.llm.url_aliases import judge_urls
 from eventlake.llm.warc import archive_pages, payload_digest
 
@@ -27,12 +27,12 @@ def test_tokens_equal_the_libraries():
         assert list(ids) == library.encode(text, add_special_tokens=False).ids
         assert own.decode(ids) == text
     model = os.path.join(FOLDER, "piece_bpe_32k.model")
-    library, own = sentencepiece.SentencePieceProcessor(model_file=model), PieceTransducer(model)
+    library, own = sentencepiece.SentencePieceProcessor(model_file=model), PieceCounter(model)
     assert [own.count(t) for t in TEXTS] == [len(library.encode(t)) for t in TEXTS]
 
 
 def test_chunk_maps_compose(monkeypatch):
-    own = PieceTransducer(os.path.join(FOLDER, "piece_bpe_32k.model"))
+    own = PieceCounter(os.path.join(FOLDER, "piece_bpe_32k.model"))
     whole = [own.count(t) for t in TEXTS]
     for size in (1, 2, 3, 7):
         monkeypatch.setattr("eventlake.llm.token_counts.CHUNK", size)
