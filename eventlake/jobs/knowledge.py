@@ -34,6 +34,11 @@ def theme_tone_effects(spark: SparkSession, source_dir: str) -> DataFrame:
     return effects.selectExpr("label as theme", "rows as documents", "mean as mean_tone", "effect")
 
 
+def country_emotions_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How strongly the news about each country expresses each emotion, month by month."""
+    return knowledge.country_emotions(context.gkg(spark, source_dir))
+
+
 # -- restated statements (DuckDB, over the raw tables) ---------------------------------
 
 _DECIMAL = "'[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)'"
@@ -67,3 +72,18 @@ SELECT code AS country_code, theme, COALESCE(label, '') AS country, pairs.n AS d
   pairs.n::DOUBLE * (SELECT count(*) FROM lake) / (cn.n::DOUBLE * tn.n) AS lift
 FROM pairs JOIN tn USING (theme) JOIN cn USING (code) LEFT JOIN names USING (code)
 """
+
+COUNTRY_EMOTIONS_MONTHLY_SQL = GKG_LAKE_CTE + f"""
+, scores AS (SELECT GKGRECORDID AS id, split_part(item, ':', 1) AS key, sum(CAST(split_part(item, ':', 2) AS BIGINT)) AS n
+  FROM (SELECT GKGRECORDID, unnest(string_split(GCAM, ',')) AS item FROM lake) WHERE regexp_full_match(item, '[^:]+:[0-9]+') GROUP BY ALL),
+c AS (SELECT DISTINCT GKGRECORDID AS id, date_trunc('month', ingest_date) AS month, string_split(item, '#')[3] AS code
+  FROM {_items('Locations')} WHERE string_split(item, '#')[3] <> ''),
+told AS (SELECT c.*, n AS words FROM c JOIN scores USING (id) WHERE key = 'wc' AND n > 0),
+words AS (SELECT code, month, sum(words) AS words FROM told GROUP BY code, month),
+rates AS (SELECT code, month, key, count(*) AS documents, sum(n)::BIGINT AS hits, 1000.0::DOUBLE * sum(n) / any_value(w.words) AS per_1000
+  FROM told JOIN scores USING (id) JOIN words w USING (code, month) WHERE key LIKE 'c%' AND n > 0 GROUP BY code, month, key)
+SELECT r.code AS country_code, CAST(strftime(r.month, '%Y%m') AS INT) AS month, r.key AS dimension, r.documents, r.hits, r.per_1000,
+  CASE WHEN w.code IS NOT NULL THEN COALESCE(b.per_1000, 0) END AS previous
+FROM rates r LEFT JOIN words w ON w.code = r.code AND w.month = r.month - INTERVAL 1 MONTH
+LEFT JOIN rates b ON b.code = r.code AND b.key = r.key AND b.month = r.month - INTERVAL 1 MONTH
+"""

@@ -221,6 +221,16 @@ def events_one_a_day(spark: SparkSession, source_dir: str) -> DataFrame:
     return conflicts.one_a_day(context.events(spark, source_dir))
 
 
+def event_sequels(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What tends to follow each kind of event between the same two countries within a week."""
+    return conflicts.event_sequels(context.events(spark, source_dir))
+
+
+def source_tone_slant(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How much more positive or negative each source writes than others about the same events."""
+    return m.tone_slant(context.mentions(spark, source_dir))
+
+
 def gkg_source_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily documents per knowledge-graph source, with translated and themed counts."""
     gkg = context.gkg(spark, source_dir).where(F.col("DATE").isNotNull())
@@ -578,3 +588,28 @@ FROM (SELECT SQLDATE, Actor1Code, Actor2Code, EventCode, GLOBALEVENTID AS id, CO
       FROM lake WHERE Actor1Code IS NOT NULL AND Actor2Code IS NOT NULL AND EventCode IS NOT NULL GROUP BY ALL)
 GROUP BY SQLDATE, Actor1Code, Actor2Code, EventCode
 """)
+
+EVENT_SEQUELS_SQL = over_events("""
+, rows AS (SELECT DISTINCT least(Actor1CountryCode, Actor2CountryCode) || '/' || greatest(Actor1CountryCode, Actor2CountryCode) AS pair,
+    SQLDATE AS day, EventRootCode AS code
+  FROM lake WHERE EventRootCode IS NOT NULL AND Actor1CountryCode <> Actor2CountryCode),
+known AS (SELECT * FROM rows WHERE day <= (SELECT max(day) FROM rows) - 7),
+sequels AS (SELECT DISTINCT k.pair, k.day, r.code AS next_code FROM (SELECT DISTINCT pair, day FROM known) k
+  JOIN rows r ON r.pair = k.pair AND r.day > k.day AND r.day <= k.day + 7),
+shares AS (SELECT pair, next_code, count(*) / any_value(n) AS share
+  FROM sequels JOIN (SELECT pair, count(DISTINCT day) AS n FROM known GROUP BY pair) USING (pair) GROUP BY pair, next_code),
+expected AS (SELECT code, next_code, sum(share) AS expected FROM known JOIN shares USING (pair) GROUP BY code, next_code),
+followed AS (SELECT code, next_code, count(*) AS followed FROM known JOIN sequels USING (pair, day) GROUP BY code, next_code)
+SELECT code AS first_code, next_code, (SELECT count(*) FROM known k WHERE k.code = f.code) AS occurrences, followed, expected, followed / expected AS lift
+FROM followed f JOIN expected USING (code, next_code)
+""")
+
+SOURCE_TONE_SLANT_SQL = over_mentions("""
+, tones AS (SELECT event, source, avg(tone) AS tone FROM (
+    SELECT DISTINCT GLOBALEVENTID AS event, MentionSourceName AS source, MentionIdentifier, MentionDocTone AS tone
+    FROM lake WHERE MentionSourceName IS NOT NULL AND isfinite(MentionDocTone)) GROUP BY event, source)
+SELECT t.source, count(*) AS events, avg(t.tone - others) AS slant
+FROM tones t JOIN (SELECT t.event, t.source, avg(o.tone) AS others FROM tones t JOIN tones o ON o.event = t.event AND o.source <> t.source
+  GROUP BY t.event, t.source) USING (event, source)
+GROUP BY t.source
+""")

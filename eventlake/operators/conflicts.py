@@ -1,4 +1,4 @@
-"""Events between two actors: episodes of conflict, and one event for each happening."""
+"""Events between two actors: episodes of conflict, one event for each happening, and what follows what."""
 
 from __future__ import annotations
 
@@ -56,3 +56,40 @@ def one_a_day(events: DataFrame) -> DataFrame:
         F.sum(F.coalesce("mentions", F.lit(0))).alias("mentions"),
         F.min("added").alias("first_added"),
     )
+
+
+def event_sequels(events: DataFrame, days: int = 7) -> DataFrame:
+    """Which kinds of events follow which between the same two countries within ``days`` days.
+
+    An event day is a day with events between two countries, in either direction.
+    ``followed`` counts the event days with ``first_code`` after which ``next_code``
+    occurs; ``expected`` is that number if the pair's event days were all alike.
+    The last ``days`` days of the data only serve as followers, since what comes
+    after them is not known yet.
+
+    A day of a pair is one row that holds its few root codes, so a busy pair costs one row a day.
+    """
+    between = events.where("EventRootCode is not null and Actor1CountryCode <> Actor2CountryCode and SQLDATE is not null").selectExpr(
+        "least(Actor1CountryCode, Actor2CountryCode) as a", "greatest(Actor1CountryCode, Actor2CountryCode) as b",
+        "datediff(SQLDATE, date'1970-01-01') as day", "EventRootCode as code",
+    )
+    event_days = between.groupBy("a", "b", "day").agg(F.collect_set("code").alias("codes"))
+    coming = Window.partitionBy("a", "b").orderBy("day").rangeBetween(1, days)
+    event_days = event_days.withColumn("later", F.array_distinct(F.flatten(F.collect_list("codes").over(coming))))
+    event_days = materialize(event_days, "event-days")
+    latest = event_days.agg(F.max("day")).first()[0]
+    known = event_days.where(F.col("day") <= F.lit(latest) - days)
+
+    first = known.select("a", "b", "later", F.explode("codes").alias("first_code"))
+    followed = first.select("first_code", F.explode("later").alias("next_code")).groupBy("first_code", "next_code").agg(F.count("*").alias("followed"))
+    occurrences = first.groupBy("first_code").agg(F.count("*").alias("occurrences"))
+    pair_days = known.groupBy("a", "b").agg(F.count("*").alias("days"))
+    shares = known.select("a", "b", F.explode("later").alias("next_code")).groupBy("a", "b", "next_code").agg(F.count("*").alias("n"))
+    shares = shares.join(pair_days, ["a", "b"]).selectExpr("a", "b", "next_code", "n / days as share")
+    of_pair = first.groupBy("a", "b", "first_code").agg(F.count("*").alias("n"))
+    expected = of_pair.join(shares, ["a", "b"]).groupBy("first_code", "next_code").agg(F.expr("sum(n * share)").alias("expected"))
+    return (
+        followed.join(expected, ["first_code", "next_code"])
+        .join(occurrences, "first_code")
+        .selectExpr("first_code", "next_code", "occurrences", "followed", "expected", "followed / expected as lift")
+    )

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlake.functions.columns import year_month
+from eventlake.session import materialize
 
 
 def _day() -> F.Column:
@@ -69,22 +70,41 @@ def orphans(mentions: DataFrame, events: DataFrame) -> DataFrame:
 
 def first_reporters(mentions: DataFrame) -> DataFrame:
     """How often each source is among the first to mention an event (ties all count)."""
-    named = _named(mentions).select("GLOBALEVENTID", "MentionTimeDate", "MentionSourceName")
-    first = named.groupBy("GLOBALEVENTID").agg(F.min("MentionTimeDate").alias("_first"))
-    firsts = (
-        named.join(first, "GLOBALEVENTID")
-        .where(F.col("MentionTimeDate") == F.col("_first"))
-        .select("MentionSourceName", "GLOBALEVENTID")
-        .distinct()
+    by_source = _named(mentions).groupBy("GLOBALEVENTID", "MentionSourceName").agg(F.min("MentionTimeDate").alias("since"))
+    by_source = materialize(by_source, "first-mentions")
+    first = by_source.groupBy("GLOBALEVENTID").agg(F.min("since").alias("first"))
+    return (
+        by_source.join(first, "GLOBALEVENTID")
         .groupBy("MentionSourceName")
-        .agg(F.count(F.lit(1)).alias("first_reports"))
+        .agg(F.count("*").alias("events"), F.expr("count_if(since = first)").alias("first_reports"))
+        .selectExpr("*", "first_reports / events as share")
+    )
+
+
+def tone_slant(mentions: DataFrame) -> DataFrame:
+    """How much more positive each source writes than the others do about the same events.
+
+    A document counts once for each event.  On an event, a source's mean tone is
+    compared with the mean over the other sources, all of equal weight; ``slant``
+    is the mean difference over the source's events.  Events that only one source
+    mentions say nothing and are left out, as are tones that are not finite.
+
+    A widely mentioned event is first reduced to one row for each source.
+    """
+    documents = (
+        _named(mentions)
+        .where("abs(MentionDocTone) < double('infinity')")
+        .select("GLOBALEVENTID", "MentionSourceName", "MentionIdentifier", "MentionDocTone")
+        .distinct()
     )
-    events = named.select("MentionSourceName", "GLOBALEVENTID").distinct().groupBy("MentionSourceName").agg(
-        F.count(F.lit(1)).alias("events")
+    tones = documents.groupBy("GLOBALEVENTID", "MentionSourceName").agg(F.avg("MentionDocTone").alias("tone"))
+    tones = materialize(tones, "source-tones")
+    of_all = tones.groupBy("GLOBALEVENTID").agg(F.count("*").alias("sources"), F.sum("tone").alias("total")).where("sources > 1")
+    return (
+        tones.join(of_all, "GLOBALEVENTID")
+        .groupBy(F.col("MentionSourceName").alias("source"))
+        .agg(F.count("*").alias("events"), F.expr("avg(tone - (total - tone) / (sources - 1))").alias("slant"))
     )
-    joined = events.join(firsts, "MentionSourceName", "left")
-    fr = F.coalesce("first_reports", F.lit(0)).cast("bigint")
-    return joined.select("MentionSourceName", "events", fr.alias("first_reports"), (fr / F.col("events")).alias("share"))
 
 
 def timeline(mentions: DataFrame) -> DataFrame:

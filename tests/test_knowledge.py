@@ -18,7 +18,7 @@ PACKED = "GKGRECORDID string, ingest_date date, Themes string, Persons string, O
 DAY = dt.date(2023, 3, 1)
 
 
-@pytest.mark.parametrize("name", ["gkg_entity_table", "country_theme_profile"])
+@pytest.mark.parametrize("name", ["gkg_entity_table", "country_theme_profile", "country_emotions_monthly"])
 def test_job_matches_statement(spark, small_dir, name):
     assert_same_rows(getattr(knowledge, name)(spark, small_dir), duck(small_dir, getattr(knowledge, name.upper() + "_SQL")))
 
