@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from eventlake.functions.columns import url_day_sql
 from eventlake.operators.feeds import archive_date
+from eventlake.session import wide_row_codegen
 
 DAYS = {
     "http://x/20240101001500.export.CSV.zip": dt.date(2024, 1, 1),
@@ -27,3 +28,11 @@ def test_a_url_is_searched_once_for_its_publish_day(spark, rule):
     urls = spark.createDataFrame([(url,) for url in DAYS], "url string").select("url", rule("url").alias("day"))
     assert dict(urls.collect()) == DAYS
     assert urls._jdf.queryExecution().analyzed().toString().count("{14}") == 1
+
+
+def test_loads_never_run_fused_code_that_is_too_long_to_compile(spark):
+    key = "spark.sql.codegen.hugeMethodLimit"
+    before = spark.conf.get(key)
+    with wide_row_codegen(spark):
+        assert int(spark.conf.get(key)) <= 8000
+    assert spark.conf.get(key) == before
