@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from eventlake.functions.columns import url_day_sql
 from eventlake.operators.feeds import archive_date
 from eventlake.session import wide_row_codegen
+from eventlake.sources.archives import archive_lines
 
 DAYS = {
     "http://x/20240101001500.export.CSV.zip": dt.date(2024, 1, 1),
@@ -36,3 +37,11 @@ def test_loads_never_run_fused_code_that_is_too_long_to_compile(spark):
     with wide_row_codegen(spark):
         assert int(spark.conf.get(key)) <= 8000
     assert spark.conf.get(key) == before
+
+
+def test_long_lists_of_archives_are_opened_in_groups(spark, tmp_path):
+    urls = [f"http://x/{20240101000000 + i}.export.CSV.zip" for i in range(300)]
+    lines = archive_lines(spark, urls, str(tmp_path))
+    assert 1 < lines.rdd.getNumPartitions() <= 4 * spark.sparkContext.defaultParallelism
+    # None of them exists: each has one line without text.
+    assert sorted(r.source_file for r in lines.where("line is null").collect()) == urls
