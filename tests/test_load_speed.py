@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventlake.functions.columns import url_day_sql
-from eventlake.operators.feeds import archive_date
+from eventlake.operators.feeds import archive_date, parse_records, select_archive_records
+from eventlake.schemas import MENTIONS
 from eventlake.session import wide_row_codegen
 from eventlake.sources.archives import archive_lines
 
@@ -45,3 +46,16 @@ def test_long_lists_of_archives_are_opened_in_groups(spark, tmp_path):
     assert 1 < lines.rdd.getNumPartitions() <= 4 * spark.sparkContext.defaultParallelism
     # None of them exists: each has one line without text.
     assert sorted(r.source_file for r in lines.where("line is null").collect()) == urls
+
+
+def test_lines_take_the_publish_day_of_their_archive(spark):
+    urls = [f"http://x/{stamp}.mentions.CSV.zip" for stamp in ("20240101001500", "20240102001500", "20240103001500")]
+    lines = spark.createDataFrame([("1",) * len(MENTIONS.names) + (url,) for url in urls * 2], MENTIONS.raw_schema())
+    # A listed archive may be listed twice; its lines still come once each.
+    listed = spark.createDataFrame([(url,) for url in urls[:2] * 2], "FileUrl string")
+    parsed = parse_records(select_archive_records(lines, listed, MENTIONS), MENTIONS)
+    got = sorted((r.source_file, r.ingest_date) for r in parsed.select("source_file", "ingest_date").collect())
+    assert got == sorted([(urls[0], dt.date(2024, 1, 1)), (urls[1], dt.date(2024, 1, 2))] * 2)
+    # The pattern of a stamp is searched for in the list of archives, below the join, never in the lines.
+    above = parsed._jdf.queryExecution().optimizedPlan().toString().split("Join", 1)[0]
+    assert "{14}, 0)" not in above
